@@ -20,3 +20,20 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to executors.
+
+    Operators that run Python on executors (``mapInPandas``,
+    ``applyInPandas``, pandas UDFs) then work on a cluster whose Python
+    workers do not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()

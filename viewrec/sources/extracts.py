@@ -32,10 +32,12 @@ def write_interaction_csv(df: DataFrame, path: str) -> None:
     """Write an extract as a headed CSV folder, replacing earlier output.
 
     ``_views`` is written as text whatever its type; NULL becomes an empty
-    field.
+    field and text keeps its surrounding spaces.
     """
     (df.select(*[F.col(c).cast("string").alias(c) for c in INTERACTION_COLUMNS])
-     .write.mode("overwrite").option("header", True).csv(path))
+     .write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def read_extract_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
