@@ -89,28 +89,42 @@ def attach_dense_ids(df: DataFrame, key_cols: Sequence[str], id_col: str) -> Dat
     return df.join(renamed, cond, "inner").drop(*[f"_vr_k{i}" for i in range(len(key_cols))])
 
 
+def collapse_copies(df: DataFrame, count_col: str = "_vr_n") -> DataFrame:
+    """One row per distinct row of ``df`` with the number of its copies."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
+
+
+def expand_copies(df: DataFrame, start_col: str, count_col: str, id_col: str) -> DataFrame:
+    """Turn each collapsed row back into its copies, numbered ``start`` to ``start + n - 1``.
+
+    A row standing for more than :data:`EXPAND_CHUNK` copies is cut into
+    chunks that are spread over tasks before they are expanded, so a value
+    repeated a third of the table is generated by many tasks, not one.
+    """
+    keep = [c for c in df.columns if c not in (start_col, count_col)]
+    chunk = F.lit(EXPAND_CHUNK)
+    chunks = df.withColumn(
+        "_vr_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count_col) - 1) / chunk).cast("long"))))
+    heavy = chunks.where(F.col(count_col) > chunk).repartition(F.col(start_col), F.col("_vr_c"))
+    light = chunks.where(F.col(count_col) <= chunk)
+    lo = F.col("_vr_c") * chunk
+    hi = F.least(F.col(count_col), lo + chunk) - 1
+    return (light.unionByName(heavy).withColumn("_vr_i", F.explode(F.sequence(lo, hi)))
+            .withColumn(id_col, F.col(start_col) + F.col("_vr_i"))
+            .select(*keep, id_col))
+
+
 def number_rows(df: DataFrame, id_col: str) -> DataFrame:
     """Add ``id_col``: a distinct id per row, 0 to rows-1, independent of partitioning.
 
     Rows are numbered in the order of all their columns.  Identical rows
     are first collapsed to one row with a count, so a value repeated a
     third of the table is one row while ranks are computed; its ids are
-    then generated in chunks of :data:`EXPAND_CHUNK` spread over many tasks.
+    then generated by :func:`expand_copies`.
     """
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_vr_n"))
-    starts = number_in_order(counted, cols, "_vr_start", weight_col="_vr_n")
-    chunk = F.lit(EXPAND_CHUNK)
-    chunks = starts.withColumn(
-        "_vr_c", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_vr_n") - 1) / chunk).cast("long"))))
-    heavy = chunks.where(F.col("_vr_n") > chunk).repartition(*[F.col(c) for c in cols], F.col("_vr_c"))
-    light = chunks.where(F.col("_vr_n") <= chunk)
-    spread = light.unionByName(heavy)
-    lo = F.col("_vr_c") * chunk
-    hi = F.least(F.col("_vr_n"), lo + chunk) - 1
-    return (spread.withColumn("_vr_i", F.explode(F.sequence(lo, hi)))
-            .withColumn(id_col, F.col("_vr_start") + F.col("_vr_i"))
-            .select(*cols, id_col))
+    starts = number_in_order(collapse_copies(df), cols, "_vr_start", weight_col="_vr_n")
+    return expand_copies(starts, "_vr_start", "_vr_n", id_col)
 
 
 def extend_dictionary(dictionary: DataFrame, keys: DataFrame, key_cols: Sequence[str], id_col: str,

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrec.functions.counts import parse_view_count, starts_with_flag
-from viewrec.operators.ids import attach_dense_ids, extend_dictionary, number_rows
+from viewrec.operators.ids import (
+    attach_dense_ids, collapse_copies, expand_copies, extend_dictionary, number_in_order, number_rows,
+)
 from viewrec.sources.extracts import (
     INTERACTION_COLUMNS, append_extracts, read_extract_tables, read_interaction_csv,
 )
@@ -51,16 +53,22 @@ def assign_item_ids(interactions: DataFrame) -> DataFrame:
     return attach_dense_ids(interactions.select(*INTERACTION_COLUMNS), ["_type", "_nid"], "nid")
 
 
-def prepare_interactions(interactions: DataFrame) -> DataFrame:
+def prepare_interactions(interactions: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Attach a row id, a user id per visitor and an item id per content item.
 
-    The result is checkpointed, so the ids stay the same for every later
-    use (training, saving, evaluation) and for retried tasks.
+    Identical lines are collapsed first; the row-id blocks, user ids and
+    item ids are attached to the distinct lines, and only then are the
+    lines expanded back to one row per copy, so the dictionary joins see
+    each distinct line once.  Every numbering is checkpointed, so the ids
+    stay the same for every later use and for retried tasks; with
+    ``checkpoint`` the prepared rows are materialised as well.
     """
-    with_row = number_rows(interactions.select(*INTERACTION_COLUMNS), "id")
-    with_user = attach_dense_ids(with_row, ["_uid"], "user_id")
+    collapsed = collapse_copies(interactions.select(*INTERACTION_COLUMNS))
+    starts = number_in_order(collapsed, list(INTERACTION_COLUMNS), "_vr_start", weight_col="_vr_n")
+    with_user = attach_dense_ids(starts, ["_uid"], "user_id")
     with_item = attach_dense_ids(with_user, ["_type", "_nid"], "nid")
-    return with_item.select(*INTERACTION_COLUMNS, "id", "user_id", "nid").checkpoint(eager=True)
+    rows = expand_copies(with_item, "_vr_start", "_vr_n", "id").select(*INTERACTION_COLUMNS, "id", "user_id", "nid")
+    return rows.checkpoint(eager=True) if checkpoint else rows
 
 
 def prepare_interactions_per_row(interactions: DataFrame) -> DataFrame:
