@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_ROWS = 4096
 
-_OUT_SCHEMA = "qid INT, cid INT, score DOUBLE"
+_OUT_SCHEMA = "qid INT, cid INT, score DOUBLE, rank INT"
 
 
 def _unit(features: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def _score_block(k: int, skip_same_id: bool):
         q = pdf[pdf["kind"] == 0]
         c = pdf[pdf["kind"] == 1]
         if q.empty or c.empty:
-            return pd.DataFrame({"qid": [], "cid": [], "score": []})
+            return pd.DataFrame({"qid": pd.Series([], dtype="int32"), "cid": pd.Series([], dtype="int32"),
+                                 "score": pd.Series([], dtype="float64"), "rank": pd.Series([], dtype="int32")})
         qm = np.stack(q["features"].to_numpy()).astype(np.float64)
         cm = np.stack(c["features"].to_numpy()).astype(np.float64)
         scores = qm @ cm.T
@@ -53,13 +54,18 @@ def _score_block(k: int, skip_same_id: bool):
             scores[qpos[keep], cpos[keep]] = -np.inf
         kk = min(k, scores.shape[1])
         top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+        # order each row's best by score, then candidate id
+        top_scores = np.take_along_axis(scores, top, axis=1)
+        order = np.lexsort((cids[top], -top_scores), axis=1)
+        top = np.take_along_axis(top, order, axis=1)
         rows = np.repeat(np.arange(scores.shape[0]), kk)
         cols = top.ravel()
         vals = scores[rows, cols]
+        rank = np.tile(np.arange(1, kk + 1), scores.shape[0])
         ok = np.isfinite(vals)
         return pd.DataFrame({"qid": qids[rows[ok]].astype("int32"),
                              "cid": cids[cols[ok]].astype("int32"),
-                             "score": vals[ok]})
+                             "score": vals[ok], "rank": rank[ok].astype("int32")})
     return run
 
 
@@ -101,8 +107,11 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
             F.col("qid").cast("int").alias("id"), F.lit(None).cast("array<float>").alias("features"),
             F.col("cid").cast("int").alias("other")))
     partial = parts.groupBy("qb", "cb").applyInPandas(_score_block(k, skip_same_id), _OUT_SCHEMA)
+    if bc == 1:
+        # one candidate block: each query's list is already complete and ranked
+        return partial.select("qid", "rank", "cid", "score")
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
-    return (partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (partial.drop("rank").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("qid", "rank", "cid", "score"))
 
 
