@@ -128,3 +128,25 @@ def test_per_row_closed_form(spark):
     for r in scored.collect():
         assert abs(r.prediction - md.per_row_prediction(r._views)) < 1e-3
     assert abs(md.per_row_prediction(1) - 0.9899) < 1e-4 and abs(md.per_row_prediction(5) - 4.9978) < 1e-4
+
+
+def test_implicit_model_ranks_viewed_items_higher(spark, trained):
+    ratings = trained.ratings.where(F.col("_views") >= 1)
+    model = md.fit_als(ratings, md.ModelSettings(implicit=True, alpha=1.0))
+    users = _vectors(model.userFactors)
+    items = _vectors(model.itemFactors)
+    ids = np.array(sorted(items))
+    mat = np.stack([items[i] for i in ids])
+    seen = {}
+    for r in ratings.select("user_id", "nid").collect():
+        seen.setdefault(r.user_id, set()).add(r.nid)
+    wins = []
+    for u, vec in users.items():
+        scores = mat @ vec
+        mask = np.isin(ids, list(seen[u]))
+        if mask.all():
+            continue
+        wins.append(scores[mask].mean() > scores[~mask].mean())
+    assert np.mean(wins) > 0.9
+    lists = md.recommend_top_k(model, 5).collect()
+    assert all(len({e.nid for e in r.recommendations}) == min(5, len(ids)) for r in lists)

@@ -39,7 +39,7 @@ class ModelSettings:
     seed: int = SEED
     implicit: bool = False
     alpha: float = 1.0
-    blocks: int = 10
+    blocks: int | None = None
 
 
 def train_test_split(ratings: DataFrame, weights=SPLIT_WEIGHTS, seed: int = SEED) -> DataFrame:
@@ -52,11 +52,15 @@ def fit_als(train: DataFrame, settings: ModelSettings = ModelSettings()) -> ALSM
 
     The seed is always set: the library default is derived from a string
     hash that changes between processes.  Scoring drops pairs with an
-    unseen user or item instead of returning NaN.
+    unseen user or item instead of returning NaN.  Without an explicit
+    block count, users and items are split into as many blocks as the
+    cluster runs tasks at once (at least 10), so each iteration's factor
+    exchange uses the whole cluster.
     """
+    blocks = settings.blocks or max(10, train.sparkSession.sparkContext.defaultParallelism)
     als = ALS(rank=settings.rank, maxIter=settings.max_iter, regParam=settings.reg_param,
               implicitPrefs=settings.implicit, alpha=settings.alpha, seed=settings.seed,
-              numUserBlocks=settings.blocks, numItemBlocks=settings.blocks,
+              numUserBlocks=blocks, numItemBlocks=blocks,
               userCol="user_id", itemCol="nid", ratingCol="_views", coldStartStrategy="drop")
     data = train.select(F.col("user_id").cast("int"), F.col("nid").cast("int"),
                         F.col("_views").cast("float"))
