@@ -47,7 +47,12 @@ def number_in_order(df: DataFrame, order_cols: Sequence[str], id_col: str,
 
     With ``weight_col`` the id is the sum of the weights of all earlier
     rows (the first of a block of ``weight`` ids).  Rows must be distinct in
-    ``order_cols`` for the ids to be unique.  The result is checkpointed.
+    ``order_cols`` for the ids to be unique.  Without weights the position
+    inside a partition comes from ``monotonically_increasing_id`` (the
+    partition index sits in its upper bits), so no Python is involved;
+    weighted positions are running sums over Arrow batches.  The numbered
+    rows are checkpointed before the offsets are computed, so every later
+    read sees the same ids.
     """
     spark = df.sparkSession
     shared_dir(spark)
@@ -56,8 +61,12 @@ def number_in_order(df: DataFrame, order_cols: Sequence[str], id_col: str,
     ranged = (weighted.repartitionByRange(n, *_order(order_cols))
               .sortWithinPartitions(*_order(order_cols))
               .withColumn(_PID, F.spark_partition_id()))
-    schema = T.StructType(ranged.schema.fields + [T.StructField(_CUM, T.LongType(), False)])
-    local = ranged.mapInPandas(_partition_cumsum, schema).checkpoint(eager=True)
+    if weight_col is None:
+        position = F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
+        local = ranged.withColumn(_CUM, position).checkpoint(eager=True)
+    else:
+        schema = T.StructType(ranged.schema.fields + [T.StructField(_CUM, T.LongType(), False)])
+        local = ranged.mapInPandas(_partition_cumsum, schema).checkpoint(eager=True)
     totals = local.groupBy(_PID).agg(F.sum(_W).alias("_vr_total"))
     offsets = totals.select(
         _PID, F.coalesce(F.sum("_vr_total").over(
