@@ -40,3 +40,22 @@ def test_many_batches_and_restart(spark, tmp_path, sf_small):
     again = sv.start_content_views(sv.page_view_stream(spark, src, max_files_per_trigger=2), out, ck)
     again.awaitTermination()
     assert_same_rows(sv.latest_values(spark, out, list(sv.COUNT_KEYS), ["click"]), duck_for(sf_small), STREAM_ALL_SQL)
+
+
+def test_watermark_emits_closed_windows_once(spark, sf_small):
+    con = duck_for(sf_small)
+    counted = jobs.STREAMING_LATE_CUTOFF_VIEWS_SQL.split(" FROM (", 1)[1].rsplit(") c ", 1)[0]
+    want = con.execute(f"""
+        WITH v AS ({counted}), m AS (SELECT max(ts) AS top FROM v)
+        SELECT date_trunc('hour', ts) AS window_start, code, count(*) AS views FROM v, m
+        WHERE date_trunc('hour', ts) + INTERVAL 1 HOUR <= m.top - INTERVAL 2 HOUR
+        GROUP BY 1, 2""").fetchall()
+    got = jobs.run_streaming_watermark_views(spark, sf_small).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_extract_csv_has_header(spark, sf_small, tmp_path):
+    ex.export_view_extracts(ex.page_views_table(spark, sf_small), str(tmp_path / "lib"), str(tmp_path / "com"))
+    for folder in ("lib", "com"):
+        for part in (tmp_path / folder).glob("part-*.csv"):
+            assert part.read_text(encoding="utf-8").splitlines()[0] == "_uid,_type,_nid,_views"
