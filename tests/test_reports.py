@@ -11,7 +11,7 @@ from viewrec.plans import reports as rp
     (ev, "quarantine_bad_events"), (ev, "hot_visitor_report"), (ev, "late_arrival_report"),
     (rp, "daily_content_views"), (rp, "visitor_activity_summary"), (rp, "item_audience_summary"),
     (rp, "top_items_per_type"), (rp, "content_mix_per_visitor"), (rp, "interaction_matrix_stats"),
-    (rp, "new_vs_returning_visitors"), (rp, "unknown_items_report"),
+    (rp, "new_vs_returning_visitors"), (rp, "unknown_items_report"), (rp, "item_views_trend"),
 ])
 def test_against_sql(spark, sf_mid, module, name):
     con = duck_for(sf_mid)
