@@ -52,7 +52,6 @@ VISITOR_PREFIXES = ("u:", "d:")
 
 LIBRARY_CODES = ("1", "2", "3")
 COMMUNITY_CODES = ("4", "5")
-ALL_CODES = ("1", "2", "3", "4", "5")
 
 
 def rules_for(codes: Iterable[str], rules: Sequence[ContentRule] = CONTENT_RULES) -> tuple[ContentRule, ...]:

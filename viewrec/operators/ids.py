@@ -56,9 +56,12 @@ def number_in_order(df: DataFrame, order_cols: Sequence[str], id_col: str,
     """
     spark = df.sparkSession
     shared_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     weighted = df.withColumn(_W, F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long"))
-    ranged = (weighted.repartitionByRange(n, *_order(order_cols))
+    # without a fixed count, adaptive execution may merge neighbouring ranges,
+    # which keeps every partition a contiguous, sorted range of keys
+    ranged = (weighted.repartitionByRange(partitions, *_order(order_cols)) if partitions
+              else weighted.repartitionByRange(*_order(order_cols)))
+    ranged = (ranged
               .sortWithinPartitions(*_order(order_cols))
               .withColumn(_PID, F.spark_partition_id()))
     if weight_col is None:
