@@ -59,3 +59,18 @@ def test_extract_csv_has_header(spark, sf_small, tmp_path):
     for folder in ("lib", "com"):
         for part in (tmp_path / folder).glob("part-*.csv"):
             assert part.read_text(encoding="utf-8").splitlines()[0] == "_uid,_type,_nid,_views"
+
+
+def test_upsert_compaction_keeps_totals(spark, tmp_path, sf_small):
+    log = ex.page_views_table(spark, sf_small)
+    src = str(tmp_path / "src")
+    log.repartitionByRange(5, "logged_at").write.parquet(src)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    sv.start_interactions_upsert(sv.page_view_stream(spark, src, max_files_per_trigger=1), out, ck).awaitTermination()
+    before = sorted(map(tuple, sv.summed_values(spark, out, list(sv.COUNT_KEYS), ["click"]).collect()), key=repr)
+    sv.compact_deltas(spark, out, list(sv.COUNT_KEYS), ["click"], 2)
+    sv.compact_deltas(spark, out, list(sv.COUNT_KEYS), ["click"], 3)
+    after = sorted(map(tuple, sv.summed_values(spark, out, list(sv.COUNT_KEYS), ["click"]).collect()), key=repr)
+    assert before == after
+    assert_same_rows(sv.summed_values(spark, out, list(sv.COUNT_KEYS), ["click"]), duck_for(sf_small),
+                     jobs.STREAMING_INTERACTIONS_UPSERT_SQL)
