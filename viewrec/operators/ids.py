@@ -5,8 +5,8 @@ same input gives the same ids on any cluster.  Numbering avoids a global
 window (which would pull every row into one task): keys are range
 partitioned and sorted, each task numbers its own rows, and a small table
 of per-partition totals (one row per partition) supplies the offsets.  The
-numbered keys are checkpointed to the shared folder, so later stages and
-retried tasks all see the same ids.
+numbered keys are written to the shared folder before the offsets are
+applied, so later stages and retried tasks all see the same ids.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewrec.workspace import shared_dir
+from viewrec.workspace import materialize
 
 _PID, _CUM, _OFF, _W = "_vr_pid", "_vr_cum", "_vr_off", "_vr_w"
 
@@ -51,11 +51,9 @@ def number_in_order(df: DataFrame, order_cols: Sequence[str], id_col: str,
     inside a partition comes from ``monotonically_increasing_id`` (the
     partition index sits in its upper bits), so no Python is involved;
     weighted positions are running sums over Arrow batches.  The numbered
-    rows are checkpointed before the offsets are computed, so every later
-    read sees the same ids.
+    rows are written to the shared folder before the offsets are computed,
+    so every later read sees the same ids.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     weighted = df.withColumn(_W, F.col(weight_col).cast("long") if weight_col else F.lit(1).cast("long"))
     # without a fixed count, adaptive execution may merge neighbouring ranges,
     # which keeps every partition a contiguous, sorted range of keys
@@ -66,10 +64,10 @@ def number_in_order(df: DataFrame, order_cols: Sequence[str], id_col: str,
               .withColumn(_PID, F.spark_partition_id()))
     if weight_col is None:
         position = F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("long"), 33)
-        local = ranged.withColumn(_CUM, position).checkpoint(eager=True)
+        local = materialize(ranged.withColumn(_CUM, position), "ranks")
     else:
         schema = T.StructType(ranged.schema.fields + [T.StructField(_CUM, T.LongType(), False)])
-        local = ranged.mapInPandas(_partition_cumsum, schema).checkpoint(eager=True)
+        local = materialize(ranged.mapInPandas(_partition_cumsum, schema), "ranks")
     totals = local.groupBy(_PID).agg(F.sum(_W).alias("_vr_total"))
     offsets = totals.select(
         _PID, F.coalesce(F.sum("_vr_total").over(
@@ -80,6 +78,22 @@ def number_in_order(df: DataFrame, order_cols: Sequence[str], id_col: str,
             .drop(_PID, _CUM, _OFF, _W))
 
 
+def number_within_groups(df: DataFrame, group_col: str, order_cols: Sequence[str], id_col: str,
+                         weight_col: str | None = None) -> DataFrame:
+    """Like :func:`number_in_order`, with ranks restarting at 0 for each value of ``group_col``.
+
+    Several small key sets stacked under a group tag are numbered in one
+    pass (one range shuffle and one written copy instead of one per set).
+    Meant for a handful of groups: their starting ranks form a table of one
+    row per group, which is broadcast.
+    """
+    numbered = number_in_order(df, [group_col, *order_cols], "_vr_rank", weight_col)
+    base = numbered.groupBy(group_col).agg(F.min("_vr_rank").alias("_vr_base"))
+    return (numbered.join(F.broadcast(base), group_col)
+            .withColumn(id_col, F.col("_vr_rank") - F.col("_vr_base"))
+            .drop("_vr_rank", "_vr_base"))
+
+
 def dense_ids(keys: DataFrame, key_cols: Sequence[str], id_col: str) -> DataFrame:
     """Distinct keys of ``keys`` numbered 0 to n-1 in key order (NULL is a key)."""
     return number_in_order(keys.select(*key_cols).distinct(), key_cols, id_col)

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from viewrec.workspace import materialize
+
 
 def _reduce(counters: pd.Series, k: int) -> tuple[pd.Series, int]:
     """Keep at most ``k`` counters: subtract the (k+1)-th largest from all."""
@@ -74,7 +76,7 @@ def heavy_hitters(rows: DataFrame, key_cols: Sequence[str], phi: float) -> DataF
                           + [T.StructField("n", T.LongType()), T.StructField("kind", T.IntegerType()),
                              T.StructField("dec", T.LongType())])
     # the summaries are small (at most k + 1 rows per task): materialise them once
-    summaries = rows.select(*key_cols).mapInPandas(_summarise(key_cols, k), schema).checkpoint(eager=True)
+    summaries = materialize(rows.select(*key_cols).mapInPandas(_summarise(key_cols, k), schema), "heavy-hitters")
     totals = summaries.where(F.col("kind") == 1).agg(F.sum("n").alias("N"), F.sum("dec").alias("D"))
     n_total = totals.select("N").scalar()
     decrement = totals.select("D").scalar()

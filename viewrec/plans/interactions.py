@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from viewrec.functions.counts import parse_view_count, starts_with_flag
 from viewrec.operators.ids import (
-    attach_dense_ids, collapse_copies, expand_copies, extend_dictionary, number_in_order, number_rows,
+    attach_dense_ids, collapse_copies, expand_copies, extend_dictionary, number_rows, number_within_groups,
 )
 from viewrec.sources.extracts import (
     INTERACTION_COLUMNS, append_extracts, read_extract_tables, read_interaction_csv,
 )
-from viewrec.workspace import new_run_dir, table_path
+from viewrec.workspace import materialize, new_run_dir, table_path
 
 DICTIONARY_DAY = "2018-09-10"
 
@@ -56,19 +56,42 @@ def assign_item_ids(interactions: DataFrame) -> DataFrame:
 def prepare_interactions(interactions: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Attach a row id, a user id per visitor and an item id per content item.
 
-    Identical lines are collapsed first; the row-id blocks, user ids and
-    item ids are attached to the distinct lines, and only then are the
-    lines expanded back to one row per copy, so the dictionary joins see
-    each distinct line once.  Every numbering is checkpointed, so the ids
-    stay the same for every later use and for retried tasks; with
-    ``checkpoint`` the prepared rows are materialised as well.
+    Identical lines are collapsed first.  The distinct lines (weighted by
+    their copies), the distinct visitor keys and the distinct (code, item)
+    keys are stacked and numbered in one pass, ranks restarting for each
+    kind; the three id sets are joined onto the distinct lines, and only
+    then are the lines expanded back to one row per copy.  The numbering is
+    written to the shared folder, so the ids stay the same for every later
+    use and for retried tasks; with ``checkpoint`` the prepared rows are
+    written there as well.
     """
-    collapsed = collapse_copies(interactions.select(*INTERACTION_COLUMNS))
-    starts = number_in_order(collapsed, list(INTERACTION_COLUMNS), "_vr_start", weight_col="_vr_n")
-    with_user = attach_dense_ids(starts, ["_uid"], "user_id")
-    with_item = attach_dense_ids(with_user, ["_type", "_nid"], "nid")
-    rows = expand_copies(with_item, "_vr_start", "_vr_n", "id").select(*INTERACTION_COLUMNS, "id", "user_id", "nid")
-    return rows.checkpoint(eager=True) if checkpoint else rows
+    collapsed = collapse_copies(interactions.select(*INTERACTION_COLUMNS), "_vr_n").persist()
+    keys = ["_k1", "_k2", "_k3", "_k4"]
+    none = F.lit(None).cast("string")
+    stacked = (
+        collapsed.select(F.lit(0).alias("_kind"), *[F.col(c).alias(k) for c, k in zip(INTERACTION_COLUMNS, keys)],
+                         F.col("_vr_n").alias("_w"))
+        .unionByName(collapsed.select("_uid").distinct().select(
+            F.lit(1).alias("_kind"), F.col("_uid").alias("_k1"), none.alias("_k2"), none.alias("_k3"),
+            none.alias("_k4"), F.lit(1).cast("long").alias("_w")))
+        .unionByName(collapsed.select("_type", "_nid").distinct().select(
+            F.lit(2).alias("_kind"), F.col("_type").alias("_k1"), F.col("_nid").alias("_k2"), none.alias("_k3"),
+            none.alias("_k4"), F.lit(1).cast("long").alias("_w"))))
+    numbered = number_within_groups(stacked, "_kind", keys, "_id", weight_col="_w")
+    lines = numbered.where(F.col("_kind") == 0).select(
+        *[F.col(k).alias(c) for k, c in zip(keys, INTERACTION_COLUMNS)], F.col("_w").alias("_vr_n"),
+        F.col("_id").alias("_vr_start"))
+    users = numbered.where(F.col("_kind") == 1).select(F.col("_k1").alias("_u"), F.col("_id").alias("user_id"))
+    items = numbered.where(F.col("_kind") == 2).select(
+        F.col("_k1").alias("_t"), F.col("_k2").alias("_i"), F.col("_id").alias("nid"))
+    with_ids = (lines.join(users, lines["_uid"].eqNullSafe(users["_u"]))
+                .join(items, lines["_type"].eqNullSafe(items["_t"]) & lines["_nid"].eqNullSafe(items["_i"]))
+                .drop("_u", "_t", "_i"))
+    rows = expand_copies(with_ids, "_vr_start", "_vr_n", "id").select(*INTERACTION_COLUMNS, "id", "user_id", "nid")
+    if checkpoint:
+        rows = materialize(rows, "prepared-interactions")
+    collapsed.unpersist()
+    return rows
 
 
 def prepare_interactions_per_row(interactions: DataFrame) -> DataFrame:

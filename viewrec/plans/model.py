@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from viewrec.operators.split import hash_split
 from viewrec.operators.vectors import as_lists, blocked_top_k
 from viewrec.plans.interactions import extract_tables, prepare_interactions, rating_rows
+from viewrec.workspace import materialize
 
 RANK, MAX_ITER, REG_PARAM, SEED = 10, 5, 0.01, 42
 SPLIT_WEIGHTS = (0.8, 0.2)
@@ -220,7 +221,7 @@ class Trained:
 def train_on(prepared: DataFrame, settings: ModelSettings = ModelSettings(), seed: int = SEED) -> Trained:
     """Ratings, hash split and fitted model for prepared interactions."""
     ratings = rating_rows(prepared)
-    split = train_test_split(ratings, SPLIT_WEIGHTS, seed).checkpoint(eager=True)
+    split = materialize(train_test_split(ratings, SPLIT_WEIGHTS, seed), "ratings-split")
     model = fit_als(split.where(F.col("split") == "train"), settings)
     return Trained(prepared, ratings, split, model)
 
@@ -289,8 +290,8 @@ def run_als_per_row_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     from viewrec.functions.counts import parse_view_count
     prepared = prepare_interactions_per_row(extract_tables(spark, data_dir))
     ratings = (prepared.withColumn("_views", parse_view_count("_views"))
-               .where(F.col("_views").isNotNull()).select("id", "user_id", "nid", "_views")
-               .checkpoint(eager=True))
+               .where(F.col("_views").isNotNull()).select("id", "user_id", "nid", "_views"))
+    ratings = materialize(ratings, "per-row-ratings")
     model = fit_als(ratings)
     scored = model.transform(ratings.select("id", F.col("user_id").cast("int"), F.col("nid").cast("int"),
                                             "_views"))
