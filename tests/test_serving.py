@@ -68,3 +68,12 @@ def test_daily_job_decodes_every_entry(spark, sf_small, tmp_path):
     assert np.all(np.isfinite(ratings))
     for folder in ("interactions", "user_ids", "item_ids", "recommendations"):
         assert spark.read.parquet(str(tmp_path / "daily" / folder)).count() > 0
+
+
+def test_saved_model_scores_like_the_fitted_one(spark, trained, tmp_path):
+    path = str(tmp_path / "model")
+    md.save_model(trained.model, path)
+    again = md.cold_start_scoring(md.load_model(path), trained.test).collect()
+    first = md.cold_start_scoring(trained.model, trained.test).collect()
+    key = lambda r: (r.user_id, r.nid, r._views, round(r.prediction, 5))
+    assert sorted(map(key, again)) == sorted(map(key, first))

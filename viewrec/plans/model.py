@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from viewrec.operators.split import hash_split
 from viewrec.operators.vectors import as_lists, blocked_top_k
 from viewrec.plans.interactions import extract_tables, prepare_interactions, rating_rows
-from viewrec.workspace import materialize
+from viewrec.workspace import materialize, new_run_dir
 
 RANK, MAX_ITER, REG_PARAM, SEED = 10, 5, 0.01, 42
 SPLIT_WEIGHTS = (0.8, 0.2)
@@ -172,6 +172,16 @@ def fold_in_users(item_factors: DataFrame, ratings: DataFrame, known_users: Data
                              F.col("n")).alias("features"))
 
 
+def save_model(model: ALSModel, path: str) -> None:
+    """Store a fitted model (its user and item factors and settings), replacing ``path``."""
+    model.write().overwrite().save(path)
+
+
+def load_model(path: str) -> ALSModel:
+    """A model stored by :func:`save_model`; scoring still drops unseen users and items."""
+    return ALSModel.load(path).setColdStartStrategy("drop")
+
+
 def tune_als_params(train: DataFrame, ranks=(5, 10, 20), reg_params=(0.01, 0.1, 1.0),
                     validation_share: float = 0.25, seed: int = SEED, max_iter: int = MAX_ITER) -> DataFrame:
     """Validation RMSE of each (rank, lambda) setting and the best one.
@@ -272,6 +282,14 @@ def run_fold_in_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_in_users(t.model.itemFactors, t.ratings, t.model.userFactors)
 
 
+def run_model_save_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, store the model in the shared folder, reload it and score the holdout."""
+    t = train_from_tables(spark, data_dir)
+    path = new_run_dir(spark, "als-model")
+    save_model(t.model, path)
+    return cold_start_scoring(load_model(path), t.test)
+
+
 def run_tune_als_params(spark: SparkSession, data_dir: str) -> DataFrame:
     t = train_from_tables(spark, data_dir)
     return tune_als_params(t.train)
