@@ -37,6 +37,7 @@ def test_ids_do_not_depend_on_partitioning(spark, sf_small):
 def test_hot_copies_get_distinct_ids(spark, monkeypatch):
     from viewrec.operators import ids as ids_mod
     monkeypatch.setattr(ids_mod, "EXPAND_CHUNK", 4)
+    # made-up extract lines for the test: one line copied 23 times
     rows = [("u:1", "1", "9", "1")] * 23 + [("d:2", "2", None, None)] * 3 + [(None, "4", "x", "2")]
     df = spark.createDataFrame(rows, "_uid STRING, _type STRING, _nid STRING, _views STRING")
     out = ids_mod.number_rows(df, "id").collect()

@@ -118,6 +118,7 @@ def test_holdout_and_precision(trained):
 
 
 def test_per_row_closed_form(spark):
+    # made-up extract lines for the test: one rating per line
     rows = [("u:%d" % i, "1", str(i), str(v)) for i, v in enumerate([1, 2, 3, 4, 5, 1, 2, 0, -2])]
     df = spark.createDataFrame(rows, "_uid STRING, _type STRING, _nid STRING, _views STRING")
     prepared = it.prepare_interactions_per_row(df)

@@ -27,6 +27,7 @@ SCRIPT = textwrap.dedent("""
 def test_table_survives_application_restart(tmp_path):
     csv_dir = tmp_path / "people"
     csv_dir.mkdir()
+    # made-up people lines for the test, one of them with a bad age
     (csv_dir / "part-0.csv").write_text("name age\nann,31\nbo,oops\n,7\ncy,31\n", encoding="utf-8")
     script = tmp_path / "step.py"
     script.write_text(SCRIPT)
