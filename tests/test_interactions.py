@@ -57,3 +57,14 @@ def test_repartition_by_type_colocates(spark, sf_small):
     df = it.run_repartition_by_content_type(spark, sf_small)
     assert df.groupBy("_type").agg(F.countDistinct("part").alias("p")).where("p > 1").count() == 0
     assert df.count() == it.extract_tables(spark, sf_small).count()
+
+
+def test_even_and_visitor_kind_layouts(spark, sf_small):
+    base = it.extract_tables(spark, sf_small)
+    even = it.run_repartition_even(spark, sf_small)
+    sizes = [r["count"] for r in even.groupBy("part").count().collect()]
+    assert sum(sizes) == base.count() and len(sizes) == 10 and max(sizes) - min(sizes) <= 1
+    kind = it.run_repartition_by_visitor_kind(spark, sf_small)
+    flags = kind.select(F.col("_uid").startswith("u").alias("u"), F.col("_uid").startswith("d").alias("d"), "part")
+    assert flags.groupBy("u", "d").agg(F.countDistinct("part").alias("p")).where("p > 1").count() == 0
+    assert kind.count() == base.count()

@@ -141,6 +141,28 @@ def repartition_by_content_type(interactions: DataFrame) -> DataFrame:
             .withColumn("part", F.spark_partition_id()))
 
 
+def repartition_even(interactions: DataFrame, partitions: int = 10) -> DataFrame:
+    """Spread rows evenly over ``partitions`` partitions and show each row's ``part``.
+
+    Round-robin placement balances partitions whatever the keys; Spark sorts
+    rows before dealing them out, so a retried task places them the same way.
+    """
+    return (interactions.select(*INTERACTION_COLUMNS).repartition(partitions)
+            .withColumn("part", F.spark_partition_id()))
+
+
+def repartition_by_visitor_kind(interactions: DataFrame) -> DataFrame:
+    """Co-locate rows whose visitor key starts with the same ``u`` / ``d`` flags.
+
+    The two flags have at most three non-NULL combinations, so at most
+    four partitions hold rows; the layout is for per-kind work, not for
+    throughput.
+    """
+    flags = [starts_with_flag("_uid", "u"), starts_with_flag("_uid", "d")]
+    return (interactions.select(*INTERACTION_COLUMNS).repartition(*flags)
+            .withColumn("part", F.spark_partition_id()))
+
+
 def extend_visitor_dictionary(visitor_ids: DataFrame, interactions: DataFrame,
                               day=DICTIONARY_DAY) -> DataFrame:
     """Visitor dictionary plus the interactions' new visitors, existing ids unchanged."""
@@ -204,6 +226,14 @@ def run_repartition_by_content_type(spark: SparkSession, data_dir: str) -> DataF
     return repartition_by_content_type(extract_tables(spark, data_dir))
 
 
+def run_repartition_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repartition_even(extract_tables(spark, data_dir))
+
+
+def run_repartition_by_visitor_kind(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repartition_by_visitor_kind(extract_tables(spark, data_dir))
+
+
 def run_extend_visitor_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     merged = extend_visitor_dictionary(spark.read.parquet(table_path(data_dir, "visitor_ids")),
                                        extract_tables(spark, data_dir))
