@@ -151,3 +151,31 @@ def test_implicit_model_ranks_viewed_items_higher(spark, trained):
     assert np.mean(wins) > 0.9
     lists = md.recommend_top_k(model, 5).collect()
     assert all(len({e.nid for e in r.recommendations}) == min(5, len(ids)) for r in lists)
+
+
+def test_precision_at_k_matches_brute_force(trained):
+    lists = md.recommend_top_k(trained.model, 10)
+    row = md.precision_at_k(lists, trained.test, 10).first()
+    held = {}
+    for r in trained.test.select("user_id", "nid").collect():
+        held.setdefault(r.user_id, set()).add(r.nid)
+    precision, recall = [], []
+    for r in lists.collect():
+        items = held.get(r.user_id)
+        if not items:
+            continue
+        hits = len({e.nid for e in r.recommendations} & items)
+        precision.append(hits / 10)
+        recall.append(hits / len(items))
+    assert row.users == len(precision)
+    if precision:
+        assert abs(row.precision - np.mean(precision)) < 1e-9 and abs(row.recall - np.mean(recall)) < 1e-9
+
+
+def test_split_share_on_a_large_table(spark):
+    import os
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    split = md.run_train_test_split(spark, sf)
+    counts = {r.split: r["count"] for r in split.groupBy("split").count().collect()}
+    total = sum(counts.values())
+    assert total >= 10000 and abs(counts["test"] / total - 0.2) <= 0.01
