@@ -74,3 +74,11 @@ def test_upsert_compaction_keeps_totals(spark, tmp_path, sf_small):
     assert before == after
     assert_same_rows(sv.summed_values(spark, out, list(sv.COUNT_KEYS), ["click"]), duck_for(sf_small),
                      jobs.STREAMING_INTERACTIONS_UPSERT_SQL)
+
+
+def test_dedupe_with_retention(spark, tmp_path, sf_small):
+    src = sv.table_stream_path(sf_small)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    sv.start_dedupe_events(sv.page_view_stream(spark, src), out, ck, retention="365 days").awaitTermination()
+    got = spark.read.schema(sv.PAGE_VIEW_SCHEMA).parquet(out)
+    assert_same_rows(got, duck_for(sf_small), "SELECT DISTINCT * FROM page_views")
