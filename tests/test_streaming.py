@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tests.conftest import assert_same_rows, duck_for
+from viewrec.functions.content import counted_views_sql
 from viewrec.plans import extracts as ex
 from viewrec.plans import incremental
 from viewrec.streaming import jobs, views as sv
@@ -44,10 +45,10 @@ def test_many_batches_and_restart(spark, tmp_path, sf_small):
 
 def test_watermark_emits_closed_windows_once(spark, sf_small):
     con = duck_for(sf_small)
-    counted = jobs.STREAMING_LATE_CUTOFF_VIEWS_SQL.split(" FROM (", 1)[1].rsplit(") c ", 1)[0]
+    counted = counted_views_sql("2018-09-01", "2018-09-30")
     want = con.execute(f"""
-        WITH v AS ({counted}), m AS (SELECT max(ts) AS top FROM v)
-        SELECT date_trunc('hour', ts) AS window_start, code, count(*) AS views FROM v, m
+        WITH c AS (SELECT * FROM {counted}), m AS (SELECT max(ts) AS top FROM c)
+        SELECT date_trunc('hour', ts) AS window_start, code, count(*) AS views FROM c, m
         WHERE date_trunc('hour', ts) + INTERVAL 1 HOUR <= m.top - INTERVAL 2 HOUR
         GROUP BY 1, 2""").fetchall()
     got = jobs.run_streaming_watermark_views(spark, sf_small).collect()

@@ -174,3 +174,26 @@ def _shared_item_column(rules: Sequence[ContentRule]) -> str | None:
     """
     cols = {r.item_column for r in rules if r.visibility_column is None}
     return cols.pop() if len(cols) == 1 else None
+
+
+# The same rules as SQL text, for checking results in other engines: the
+# content code and item of a page, and the pages each extract counts.
+PAGE_CODE_SQL = ("CASE page WHEN '指南详情页' THEN '1' WHEN '图书详情页' THEN '2' WHEN '文献详情页' THEN '3' "
+                 "WHEN 'discuss_detail' THEN '4' WHEN 'group' THEN '5' END")
+PAGE_ITEM_SQL = "CASE page WHEN 'discuss_detail' THEN share_uid WHEN 'group' THEN group_uid ELSE item_nid END"
+LIBRARY_PAGES_SQL = "page IN ('指南详情页', '图书详情页', '文献详情页')"
+COMMUNITY_PAGES_SQL = "(page = 'discuss_detail' AND item_type = '公开讨论帖') OR (page = 'group' AND type = '公开的')"
+ALL_PAGES_SQL = f"{LIBRARY_PAGES_SQL} OR {COMMUNITY_PAGES_SQL}"
+
+
+def counted_views_sql(date_from: str, date_to: str, pages: str = ALL_PAGES_SQL) -> str:
+    """A SQL subquery (aliased ``v``) of the counted views over ``page_views``,
+    with every log column plus ``code`` and ``item``."""
+    return f"""(
+SELECT *, {PAGE_CODE_SQL} AS code, {PAGE_ITEM_SQL} AS item
+FROM page_views
+WHERE event = 'page_view'
+  AND (starts_with(distinct_id, 'u:') OR starts_with(distinct_id, 'd:'))
+  AND date BETWEEN DATE '{date_from}' AND DATE '{date_to}'
+  AND ({pages})
+) v"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrec.functions.content import CONTENT_RULES, counted_views
+from viewrec.functions.content import CONTENT_RULES, counted_views, counted_views_sql
 from viewrec.operators.cooccurrence import co_viewed_pairs
 from viewrec.operators.sketches import heavy_hitters
 from viewrec.sources.events import page_views_table
@@ -86,17 +86,7 @@ def run_co_viewed_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return co_viewed_items(page_views_table(spark, data_dir))
 
 
-_COUNTED = """(
-SELECT *, CASE page WHEN '指南详情页' THEN '1' WHEN '图书详情页' THEN '2' WHEN '文献详情页' THEN '3'
-                    WHEN 'discuss_detail' THEN '4' WHEN 'group' THEN '5' END AS code,
-          CASE page WHEN 'discuss_detail' THEN share_uid WHEN 'group' THEN group_uid ELSE item_nid END AS item
-FROM page_views
-WHERE event = 'page_view'
-  AND (starts_with(distinct_id, 'u:') OR starts_with(distinct_id, 'd:'))
-  AND date BETWEEN DATE '2018-09-01' AND DATE '2018-09-30'
-  AND (page IN ('指南详情页', '图书详情页', '文献详情页')
-       OR (page = 'discuss_detail' AND item_type = '公开讨论帖') OR (page = 'group' AND type = '公开的'))
-) v"""
+_COUNTED = counted_views_sql(MONTH_FROM, MONTH_TO)
 
 CO_VIEWED_ITEMS_SQL = f"""
 WITH c AS (SELECT DISTINCT distinct_id, code, item FROM {_COUNTED} WHERE item IS NOT NULL)

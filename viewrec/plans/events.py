@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrec.functions.content import COMMUNITY_CODES, code_of_page, item_of_page, rules_for
+from viewrec.functions.content import COMMUNITY_CODES, PAGE_CODE_SQL, code_of_page, item_of_page, rules_for
 from viewrec.sources.events import PAGE_VIEW_COLUMNS, page_views_table
 from viewrec.workspace import new_run_dir
 
@@ -149,10 +149,7 @@ def run_late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- SQL statements of the same results, for checking in other engines --------
 
-_CODE = ("CASE page WHEN '指南详情页' THEN '1' WHEN '图书详情页' THEN '2' WHEN '文献详情页' THEN '3' "
-         "WHEN 'discuss_detail' THEN '4' WHEN 'group' THEN '5' END")
-
-CLASSIFY_PAGE_SQL = f"SELECT event_id, page, {_CODE} AS code FROM page_views"
+CLASSIFY_PAGE_SQL = f"SELECT event_id, page, {PAGE_CODE_SQL} AS code FROM page_views"
 RESOLVE_ITEM_ID_SQL = """
 SELECT event_id, page,
        CASE page WHEN 'discuss_detail' THEN share_uid WHEN 'group' THEN group_uid END AS item,

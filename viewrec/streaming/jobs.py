@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewrec.functions.content import counted_views_sql
 from viewrec.plans.extracts import ALL_CONTENT_VIEWS_SQL as _ALL
-from viewrec.plans.extracts import ELIGIBLE_PAGE_VIEWS_SQL as _ELIGIBLE
 from viewrec.streaming import views as sv
 from viewrec.workspace import new_run_dir
 
@@ -58,14 +58,13 @@ def run_streaming_watermark_views(spark: SparkSession, data_dir: str) -> DataFra
 # --- SQL statements of the final tables, for checking in other engines --------
 
 
-_MONTH_COUNTED = (_ELIGIBLE.replace("2018-09-03", "2018-09-01").replace("2018-09-10", "2018-09-30")
-                  .replace("SELECT event_id, distinct_id, date, ts,", "SELECT event_id, distinct_id, date, ts, logged_at,"))
+_MONTH_COUNTED = counted_views_sql(sv.MONTH_FROM, sv.MONTH_TO)
 
 STREAMING_CONTENT_VIEWS_SQL = _ALL
 STREAMING_RESTART_COUNTS_SQL = _ALL
 STREAMING_INTERACTIONS_UPSERT_SQL = _ALL.replace("2018-09-03", "2018-09-01").replace("2018-09-10", "2018-09-30")
 STREAMING_DEDUPE_EVENTS_SQL = "SELECT DISTINCT * FROM page_views"
 STREAMING_HOURLY_VIEWS_SQL = (f"SELECT date_trunc('hour', ts) AS window_start, code, count(*) AS views, "
-                              f"count(DISTINCT distinct_id) AS visitors FROM ({_MONTH_COUNTED}) c GROUP BY 1, 2")
-STREAMING_LATE_CUTOFF_VIEWS_SQL = (f"SELECT date, code, count(*) AS views FROM ({_MONTH_COUNTED}) c "
+                              f"count(DISTINCT distinct_id) AS visitors FROM {_MONTH_COUNTED} GROUP BY 1, 2")
+STREAMING_LATE_CUTOFF_VIEWS_SQL = (f"SELECT date, code, count(*) AS views FROM {_MONTH_COUNTED} "
                                    f"WHERE date_diff('microsecond', ts, logged_at) <= 172800000000 GROUP BY 1, 2")
