@@ -23,7 +23,10 @@ from pyspark.sql import types as T
 
 from viewrec.operators.split import hash_split
 from viewrec.operators.vectors import as_lists, blocked_top_k
-from viewrec.plans.interactions import extract_tables, prepare_interactions, rating_rows
+from viewrec.functions.counts import parse_view_count
+from viewrec.plans.interactions import (
+    extract_tables, prepare_interactions, prepare_interactions_per_row, rating_rows,
+)
 from viewrec.workspace import materialize, new_run_dir
 
 RANK, MAX_ITER, REG_PARAM, SEED = 10, 5, 0.01, 42
@@ -214,6 +217,8 @@ def tune_als_params(train: DataFrame, ranks=(5, 10, 20), reg_params=(0.01, 0.1,
 
 @dataclass
 class Trained:
+    """A fitted model with the prepared rows, rating rows and split it came from."""
+
     prepared: DataFrame
     ratings: DataFrame
     split: DataFrame
@@ -304,8 +309,6 @@ def run_implicit_als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_als_per_row_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row ids, all rows trained: predictions follow a closed form of the count."""
-    from viewrec.plans.interactions import prepare_interactions_per_row
-    from viewrec.functions.counts import parse_view_count
     prepared = prepare_interactions_per_row(extract_tables(spark, data_dir))
     ratings = (prepared.withColumn("_views", parse_view_count("_views"))
                .where(F.col("_views").isNotNull()).select("id", "user_id", "nid", "_views"))
