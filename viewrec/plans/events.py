@@ -35,10 +35,16 @@ def dedupe_page_views(events: DataFrame) -> DataFrame:
     """One row per ``event_id``: resent copies of an event are dropped.
 
     Copies carry the same event id, so deduplication keys on it alone and
-    rows with different ids are kept even when otherwise equal.  The
+    rows with different ids are kept even when otherwise equal.  The copy
+    that arrived first is kept (``min_by`` over ``logged_at``); its struct
+    buffer runs in the object hash aggregate with a partial step before the
+    shuffle, where ``first()`` over string columns would force a sort.  The
     shuffle is by event id, whose copies are few, so no key is hot.
     """
-    return events.dropDuplicates(["event_id"]).select(*PAGE_VIEW_COLUMNS)
+    rest = [c for c in PAGE_VIEW_COLUMNS if c != "event_id"]
+    first_arrival = F.min_by(F.struct(*rest), F.col("logged_at"))
+    return (events.groupBy("event_id").agg(first_arrival.alias("_row"))
+            .select("event_id", *[F.col(f"_row.{c}").alias(c) for c in rest]))
 
 
 def quarantine_reason(events: DataFrame) -> DataFrame:
