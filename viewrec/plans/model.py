@@ -77,9 +77,19 @@ def factors(model: ALSModel) -> DataFrame:
             .unionByName(model.itemFactors.select(F.lit("item").alias("side"), "id", "features")))
 
 
-def recommend_top_k(model: ALSModel, k: int = 100) -> DataFrame:
-    """Per trained user, the ``k`` items with the highest predicted rating, best first."""
-    return model.recommendForAllUsers(k)
+def recommend_top_k(model: ALSModel, k: int = 100, users: DataFrame | None = None) -> DataFrame:
+    """Per trained user, the ``k`` items with the highest predicted rating, best first.
+
+    Seen items stay in.  The lists come from the block-wise search of
+    :mod:`viewrec.operators.vectors` -- each task scores one block of users
+    against one block of items and keeps its best ``k`` -- so no cartesian
+    product of users and items is planned.  ``users`` (a column
+    ``user_id``) limits the lists to those users.
+    """
+    queries = model.userFactors
+    if users is not None:
+        queries = queries.join(users.select(F.col("user_id").cast("int").alias("id")).distinct(), "id")
+    return as_lists(blocked_top_k(queries, model.itemFactors, k), "user_id")
 
 
 def cold_start_scoring(model: ALSModel, test: DataFrame) -> DataFrame:
