@@ -70,3 +70,12 @@ def test_co_viewed_small_blocks(spark, sf_small):
     got = co_viewed_pairs(cells, 2, block_items=7)
     sql = ap.CO_VIEWED_ITEMS_SQL.replace(">= 3", ">= 2")
     assert_same_rows(got, duck_for(sf_small), sql)
+
+
+def test_co_viewed_with_visitor_slices(spark, sf_small):
+    from viewrec.operators.cooccurrence import co_viewed_pairs
+    from pyspark.sql import functions as F
+    cells = ap._items(ap.page_views_table(spark, sf_small), "2018-09-01", "2018-09-30").select(
+        F.col("distinct_id").alias("visitor"), "code", "item")
+    got = co_viewed_pairs(cells, 2, block_items=7, cells_per_task=10)
+    assert_same_rows(got, duck_for(sf_small), ap.CO_VIEWED_ITEMS_SQL.replace(">= 3", ">= 2"))
