@@ -10,7 +10,8 @@ from viewrec.plans import interactions as it
 
 @pytest.mark.parametrize("name", ["parse_view_counts", "visitor_prefix_flags", "preview_rows",
                                   "assign_user_ids", "assign_item_ids", "assign_row_ids",
-                                  "extend_visitor_dictionary", "extend_item_dictionary"])
+                                  "extend_visitor_dictionary", "extend_item_dictionary",
+                                  "prepare_interactions_per_row", "build_ratings"])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_against_sql(spark, name, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)

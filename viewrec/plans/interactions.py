@@ -296,3 +296,31 @@ UNION ALL
 SELECT CAST((SELECT max(nid) FROM item_ids) + row_number() OVER (ORDER BY _type, _nid) AS BIGINT),
        _type, _nid, DATE '2018-09-10' FROM new_keys
 """
+
+# Ids as ranks in key order (NULL first), over a table of extract lines ``x``.
+_RANKED = """
+u AS (SELECT _uid, row_number() OVER (ORDER BY _uid ASC NULLS FIRST) - 1 AS user_id
+      FROM (SELECT DISTINCT _uid FROM x) d),
+i AS (SELECT _type, _nid, row_number() OVER (ORDER BY _type ASC NULLS FIRST, _nid ASC NULLS FIRST) - 1 AS nid
+      FROM (SELECT DISTINCT _type, _nid FROM x) d),
+r AS (SELECT *, row_number() OVER (ORDER BY _uid ASC NULLS FIRST, _type ASC NULLS FIRST,
+                                   _nid ASC NULLS FIRST, _views ASC NULLS FIRST) - 1 AS id FROM x),
+p AS (SELECT r._uid, r._type, r._nid, r._views, CAST(r.id AS BIGINT) AS id, CAST(u.user_id AS BIGINT) AS user_id,
+             CAST(i.nid AS BIGINT) AS nid
+      FROM r JOIN u ON r._uid IS NOT DISTINCT FROM u._uid
+             JOIN i ON r._type IS NOT DISTINCT FROM i._type AND r._nid IS NOT DISTINCT FROM i._nid)
+"""
+PREPARED_INTERACTIONS_SQL_TEMPLATE = "WITH x AS ({lines}), " + _RANKED + " SELECT * FROM p"
+BUILD_RATINGS_SQL = f"""
+WITH x AS {_BOTH}, {_RANKED}
+SELECT user_id, nid, TRY_CAST(NULLIF(regexp_extract(_views, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1), '') AS BIGINT) AS _views
+FROM p
+WHERE _nid IS NOT NULL
+  AND TRY_CAST(NULLIF(regexp_extract(_views, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1), '') AS BIGINT) IS NOT NULL
+"""
+PREPARE_INTERACTIONS_PER_ROW_SQL = f"""
+SELECT *, id AS user_id, id AS nid FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY _uid ASC NULLS FIRST, _type ASC NULLS FIRST,
+                                    _nid ASC NULLS FIRST, _views ASC NULLS FIRST) - 1 AS BIGINT) AS id
+  FROM {_BOTH} x) n
+"""
