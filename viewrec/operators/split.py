@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SCALE = 1 << 30
+_SCALE = float(1 << 32)
 
 
 def hash_fraction(key: Column | str, seed: int) -> Column:
-    """A value in [0, 1) from a 64-bit hash of (seed, key); the same on any cluster."""
+    """A value in [0, 1): the first 32 bits of MD5 of ``"<seed>:<key>"``.
+
+    It depends only on the key and the seed, so it is the same on any
+    cluster and after a retry, and any engine with MD5 computes the same
+    value, which lets a split be checked outside Spark.
+    """
     key = F.col(key) if isinstance(key, str) else key
-    return F.pmod(F.xxhash64(F.lit(int(seed)), key), F.lit(_SCALE)) / F.lit(float(_SCALE))
+    digest = F.md5(F.concat(F.lit(f"{int(seed)}:"), key.cast("string")))
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(_SCALE)
 
 
 def hash_split(df: DataFrame, key: str, weights=(0.8, 0.2), seed: int = 42,

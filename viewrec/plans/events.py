@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrec.functions.content import COMMUNITY_CODES, PAGE_CODE_SQL, code_of_page, item_of_page, rules_for
+from viewrec.operators.split import hash_fraction
 from viewrec.sources.events import PAGE_VIEW_COLUMNS, page_views_table
 from viewrec.workspace import new_run_dir
 
@@ -75,17 +76,15 @@ def quarantine_bad_events(events: DataFrame, out_dir: str) -> tuple[str, str]:
 def visitor_sample(events: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
     """All events of a repeatable sample of visitors.
 
-    A visitor is in the sample when a 64-bit hash of (seed, key) falls in
-    the lowest ``fraction`` of its range: the choice depends only on the key
-    and the seed, so a visitor's events are kept or dropped together on any
-    partitioning, and the sample is a map-side filter with no shuffle.
+    A visitor is in the sample when the hash fraction of (seed, key) is
+    below ``fraction``: the choice depends only on the key and the seed, so
+    a visitor's events are kept or dropped together on any partitioning,
+    and the sample is a map-side filter with no shuffle.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
-    scale = 1 << 30
-    bucket = F.pmod(F.xxhash64(F.lit(int(seed)), F.col("distinct_id")), F.lit(scale))
     return (events.where(F.col("distinct_id").isNotNull()
-                         & (bucket < F.lit(int(round(fraction * scale)))))
+                         & (hash_fraction("distinct_id", seed) < F.lit(float(fraction))))
             .select(*PAGE_VIEW_COLUMNS))
 
 
@@ -191,3 +190,8 @@ SELECT day, count(*) AS events,
        max(delay) AS max_delay
 FROM d GROUP BY day
 """
+VISITOR_SAMPLE_SQL = """
+SELECT * FROM page_views
+WHERE distinct_id IS NOT NULL
+  AND CAST(('0x' || substr(md5('7:' || distinct_id), 1, 8)) AS BIGINT) / 4294967296.0 < 0.01
+"""

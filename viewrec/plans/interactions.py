@@ -298,7 +298,7 @@ SELECT CAST((SELECT max(nid) FROM item_ids) + row_number() OVER (ORDER BY _type,
 """
 
 # Ids as ranks in key order (NULL first), over a table of extract lines ``x``.
-_RANKED = """
+RANKED_IDS_SQL = """
 u AS (SELECT _uid, row_number() OVER (ORDER BY _uid ASC NULLS FIRST) - 1 AS user_id
       FROM (SELECT DISTINCT _uid FROM x) d),
 i AS (SELECT _type, _nid, row_number() OVER (ORDER BY _type ASC NULLS FIRST, _nid ASC NULLS FIRST) - 1 AS nid
@@ -310,9 +310,9 @@ p AS (SELECT r._uid, r._type, r._nid, r._views, CAST(r.id AS BIGINT) AS id, CAST
       FROM r JOIN u ON r._uid IS NOT DISTINCT FROM u._uid
              JOIN i ON r._type IS NOT DISTINCT FROM i._type AND r._nid IS NOT DISTINCT FROM i._nid)
 """
-PREPARED_INTERACTIONS_SQL_TEMPLATE = "WITH x AS ({lines}), " + _RANKED + " SELECT * FROM p"
+PREPARED_INTERACTIONS_SQL_TEMPLATE = "WITH x AS ({lines}), " + RANKED_IDS_SQL + " SELECT * FROM p"
 BUILD_RATINGS_SQL = f"""
-WITH x AS {_BOTH}, {_RANKED}
+WITH x AS {_BOTH}, {RANKED_IDS_SQL}
 SELECT user_id, nid, TRY_CAST(NULLIF(regexp_extract(_views, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1), '') AS BIGINT) AS _views
 FROM p
 WHERE _nid IS NOT NULL
