@@ -77,3 +77,13 @@ def test_saved_model_scores_like_the_fitted_one(spark, trained, tmp_path):
     first = md.cold_start_scoring(trained.model, trained.test).collect()
     key = lambda r: (r.user_id, r.nid, r._views, round(r.prediction, 5))
     assert sorted(map(key, again)) == sorted(map(key, first))
+
+
+def test_list_diff_matches_sets(spark):
+    # made-up decoded lists for the test
+    before = spark.createDataFrame([("u:1", "1", "a"), ("u:1", "1", "b"), ("u:2", "4", "s"), ("u:3", "5", None)],
+                                   "distinct_id STRING, type STRING, item_nid STRING")
+    after = spark.createDataFrame([("u:1", "1", "b"), ("u:1", "2", "a"), ("u:4", "1", "a"), ("u:3", "5", None)],
+                                  "distinct_id STRING, type STRING, item_nid STRING")
+    got = {r.distinct_id: (r.kept, r.entered, r.left) for r in sv.recommendation_list_diff(before, after).collect()}
+    assert got == {"u:1": (1, 1, 1), "u:2": (0, 0, 1), "u:4": (0, 1, 0), "u:3": (1, 0, 0)}
