@@ -16,7 +16,7 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def _source(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sv.page_view_stream(spark, sv.table_stream_path(data_dir))
+    return sv.page_view_stream(sv.stream_session(spark), sv.table_stream_path(data_dir))
 
 
 def run_streaming_content_views(spark: SparkSession, data_dir: str) -> DataFrame:
