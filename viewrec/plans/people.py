@@ -41,7 +41,7 @@ def create_table_once(spark: SparkSession, csv_path: str, location: str, name: s
         create_bucketed_table(people.withColumn("age", F.col("age") + 1), name, location,
                               PEOPLE_BUCKETS, BUCKET_COLUMN)
     except AnalysisException as err:
-        if "ALREADY_EXISTS" not in str(err):
+        if err.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
             raise
     else:
         raise RuntimeError(f"table {name} was created twice")
