@@ -179,7 +179,8 @@ def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     counts[""] += n
                     counts.update(tags)
     kinds = sorted(inside | outside)
-    yield pd.DataFrame({"kind": kinds, "inside": [inside[k] for k in kinds], "outside": [outside[k] for k in kinds]})
+    if kinds:
+        yield pd.DataFrame({"kind": kinds, "inside": [inside[k] for k in kinds], "outside": [outside[k] for k in kinds]})
 
 
 def fit_weights(pages: DataFrame, most_rows: int = 2000) -> dict[str, float]:
