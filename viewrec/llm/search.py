@@ -28,9 +28,9 @@ from viewrec.workspace import materialize
 #: BM25 saturation and length normalisation.
 K1, B = 1.2, 0.75
 #: Queries answered in one pass, documents in a shard, and documents in a block.
-QUERY_BLOCK, SHARD_ROWS, BLOCK_ROWS = 4096, 1 << 14, 128
+QUERY_BLOCK, SHARD_ROWS, BLOCK_ROWS = 4096, 1 << 14, 256
 #: Share of a shard's documents from which a term counts as frequent.
-FREQUENT = 0.08
+FREQUENT = 0.05
 #: Scores are rounded so that copies of a document tie.
 DECIMALS = 6
 _SHARD = ("ids array<long>, lengths array<int>, terms array<long>, found array<int>, rows binary, counts binary")
