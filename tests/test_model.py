@@ -11,6 +11,10 @@ def trained(spark, sf_small):
     return md.train_from_tables(spark, sf_small)
 
 
+#: Blocks and chunks small enough that both sides have several of each.
+SMALL = {"block_rows": 40, "chunk_rows": 16}
+
+
 def _vectors(df):
     return {r.id: np.array(r.features, dtype=np.float64) for r in df.collect()}
 
@@ -43,7 +47,7 @@ def test_top_k_matches_brute_force(trained):
     items = _vectors(trained.model.itemFactors)
     ids = np.array(sorted(items))
     mat = np.stack([items[i] for i in ids])
-    recs = md.recommend_top_k(trained.model, 5).collect()
+    recs = md.recommend_top_k(trained.model, 5, **SMALL).collect()
     assert len(recs) == len(users)
     for r in recs[:50]:
         scores = mat @ users[r.user_id]
@@ -61,7 +65,9 @@ def test_unseen_and_similar_match_brute_force(trained):
     seen = {}
     for r in trained.ratings.select("user_id", "nid").collect():
         seen.setdefault(r.user_id, set()).add(r.nid)
-    for r in md.recommend_unseen(trained.model, trained.ratings, 7).collect():
+    unseen = md.recommend_unseen(trained.model, trained.ratings, 7, **SMALL).collect()
+    assert sorted(r.user_id for r in unseen) == sorted(users)
+    for r in unseen:
         scores = mat @ users[r.user_id]
         allowed = [(s, i) for s, i in zip(scores, ids) if i not in seen.get(r.user_id, set())]
         got = [e.nid for e in r.recommendations]
@@ -73,7 +79,7 @@ def test_unseen_and_similar_match_brute_force(trained):
             best = sorted((s for s, _ in allowed), reverse=True)[len(got) - 1]
             assert min(ratings) >= best - 1e-4
     unit = mat / np.linalg.norm(mat, axis=1, keepdims=True)
-    sims = md.similar_items(trained.model, 3).collect()
+    sims = md.similar_items(trained.model, 3, **SMALL).collect()
     per = {}
     for r in sims:
         per.setdefault(r.nid, []).append(r)
@@ -87,6 +93,15 @@ def test_unseen_and_similar_match_brute_force(trained):
         assert sorted(r.rank for r in rows) == list(range(1, len(rows) + 1))
 
 
+def test_user_who_saw_everything_gets_an_empty_list(trained):
+    some = trained.model.userFactors.limit(1).select(F.col("id").cast("long").alias("user_id"))
+    all_items = trained.model.itemFactors.select(F.col("id").cast("long").alias("nid"))
+    user = some.first().user_id
+    ratings = all_items.withColumn("user_id", F.lit(user))
+    lists = md.recommend_unseen(trained.model, ratings, 3, **SMALL)
+    assert [r.recommendations for r in lists.where(F.col("user_id") == user).collect()] == [[]]
+
+
 def test_fold_in_matches_brute_force(trained):
     items = _vectors(trained.model.itemFactors)
     known = set(_vectors(trained.model.userFactors))

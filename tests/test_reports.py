@@ -44,3 +44,11 @@ def test_visitor_sample_is_per_key_and_repeatable(spark, sf_mid):
 def test_top_items_limits_before_shuffle(spark, sf_small):
     plan = rp.run_top_items_per_type(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("rule", ["reason is null", "reason is not null"])
+def test_quarantine_of_a_log_with_one_kind_of_rows(spark, sf_small, tmp_path, rule):
+    log = spark.read.parquet(f"{sf_small}/page_views.parquet")
+    part = ev.quarantine_reason(log).where(rule).drop("reason")
+    clean, bad = (spark.read.parquet(t).count() for t in ev.quarantine_bad_events(part, f"{tmp_path}/log"))
+    assert (clean, bad) == ((part.count(), 0) if rule == "reason is null" else (0, part.count()))

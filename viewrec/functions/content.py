@@ -60,20 +60,6 @@ def rules_for(codes: Iterable[str], rules: Sequence[ContentRule] = CONTENT_RULES
     return tuple(r for r in rules if r.code in wanted)
 
 
-def rules_from_table(df: DataFrame, max_rules: int = 1000) -> tuple[ContentRule, ...]:
-    """Load content rules from a rules table (page, code, item_column, ...).
-
-    The rules table is configuration, a handful of rows; a larger table is
-    refused rather than pulled to the driver.
-    """
-    rows = df.select("page", "code", "item_column", "visibility_column",
-                     "visibility_value", "label").limit(max_rules + 1).collect()
-    if len(rows) > max_rules:
-        raise ValueError(f"content rules table holds more than {max_rules} rows")
-    return tuple(ContentRule(r.page, r.code, r.item_column, r.visibility_column,
-                             r.visibility_value, r.label or "") for r in rows)
-
-
 def as_date(value) -> Column:
     """A DATE literal from a ``datetime.date`` or an ISO ``YYYY-MM-DD`` string."""
     if isinstance(value, _dt.datetime):

@@ -3,8 +3,9 @@
 Scoring every query vector against every candidate is the nature of exact
 top-k, but the pairs never become rows: queries and candidates are hashed
 into blocks of bounded size, each task receives one (query block,
-candidate block) pair, scores it with one matrix product in NumPy and
-emits only its best ``k`` candidates per query.  A final per-query top-k
+candidate block) pair, scores it chunk by chunk with matrix products in
+NumPy and emits only its best ``k`` candidates per query.  Large blocks keep
+the copies of each vector few, and small chunks keep the scores in memory few.  A final per-query top-k
 merges at most ``k`` rows per candidate block.  Exclusions (for example
 items a user has already seen) travel to the single task that scores that
 pair, so even a user with a huge history is spread over all blocks.
@@ -19,9 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BLOCK_ROWS = 4096
+#: Vectors of either side shuffled to one task, and vectors of either side scored at once in it.
+DEFAULT_BLOCK_ROWS = 65_536
+DEFAULT_CHUNK_ROWS = 4096
 
-_OUT_SCHEMA = "qid INT, cid INT, score DOUBLE, rank INT"
+_OUT_SCHEMA = "qid INT, cid INT, score DOUBLE"
 
 
 def _unit(features: DataFrame) -> DataFrame:
@@ -32,53 +35,53 @@ def _unit(features: DataFrame) -> DataFrame:
             .drop("_n"))
 
 
-def _score_block(k: int, skip_same_id: bool):
+def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's ``k`` highest scores with their ids."""
+    if scores.shape[1] <= k:
+        return scores, ids
+    top = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+    return np.take_along_axis(scores, top, axis=1), np.take_along_axis(ids, top, axis=1)
+
+
+def _score_block(k: int, skip_same_id: bool, chunk_rows: int):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["kind"] == 0]
-        c = pdf[pdf["kind"] == 1]
-        if q.empty or c.empty:
-            return pd.DataFrame({"qid": pd.Series([], dtype="int32"), "cid": pd.Series([], dtype="int32"),
-                                 "score": pd.Series([], dtype="float64"), "rank": pd.Series([], dtype="int32")})
-        qm = np.stack(q["features"].to_numpy()).astype(np.float64)
-        cm = np.stack(c["features"].to_numpy()).astype(np.float64)
-        scores = qm @ cm.T
-        qids = q["id"].to_numpy()
-        cids = c["id"].to_numpy()
-        if skip_same_id:
-            scores[qids[:, None] == cids[None, :]] = -np.inf
-        ex = pdf[pdf["kind"] == 2]
-        if not ex.empty:
-            qpos = pd.Index(qids).get_indexer(ex["id"].to_numpy())
-            cpos = pd.Index(cids).get_indexer(ex["other"].to_numpy())
-            keep = (qpos >= 0) & (cpos >= 0)
-            scores[qpos[keep], cpos[keep]] = -np.inf
-        kk = min(k, scores.shape[1])
-        top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-        # order each row's best by score, then candidate id
-        top_scores = np.take_along_axis(scores, top, axis=1)
-        order = np.lexsort((cids[top], -top_scores), axis=1)
-        top = np.take_along_axis(top, order, axis=1)
-        rows = np.repeat(np.arange(scores.shape[0]), kk)
-        cols = top.ravel()
-        vals = scores[rows, cols]
-        rank = np.tile(np.arange(1, kk + 1), scores.shape[0])
-        ok = np.isfinite(vals)
-        return pd.DataFrame({"qid": qids[rows[ok]].astype("int32"),
-                             "cid": cids[cols[ok]].astype("int32"),
-                             "score": vals[ok], "rank": rank[ok].astype("int32")})
+        q, c, ex = (pdf[pdf["kind"] == kind] for kind in range(3))
+        qids, cids = q["id"].to_numpy(), c["id"].to_numpy()
+        found = [pd.DataFrame({"qid": qids[:0], "cid": cids[:0], "score": np.empty(0)})]
+        qpos = pd.Index(qids).get_indexer(ex["id"].to_numpy())
+        cpos = pd.Index(cids).get_indexer(ex["other"].to_numpy())
+        known = (qpos >= 0) & (cpos >= 0)
+        qpos, cpos = qpos[known], cpos[known]
+        for i in range(0, len(q) if len(c) else 0, chunk_rows):
+            rows = qids[i:i + chunk_rows]
+            qm = np.stack(q["features"].iloc[i:i + chunk_rows].to_numpy()).astype(np.float64)
+            scores, ids = np.empty((len(rows), 0)), np.empty((len(rows), 0), cids.dtype)
+            for j in range(0, len(c), chunk_rows):
+                cols = cids[j:j + chunk_rows]
+                part = qm @ np.stack(c["features"].iloc[j:j + chunk_rows].to_numpy()).astype(np.float64).T
+                if skip_same_id:
+                    part[rows[:, None] == cols[None, :]] = -np.inf
+                here = (qpos >= i) & (qpos < i + chunk_rows) & (cpos >= j) & (cpos < j + chunk_rows)
+                part[qpos[here] - i, cpos[here] - j] = -np.inf
+                best, best_ids = _best(part, np.broadcast_to(cols, part.shape), k)
+                scores, ids = _best(np.hstack((scores, best)), np.hstack((ids, best_ids)), k)
+            row, col = np.nonzero(np.isfinite(scores))
+            found.append(pd.DataFrame({"qid": rows[row], "cid": ids[row, col], "score": scores[row, col]}))
+        return pd.concat(found)
     return run
 
 
 def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: DataFrame | None = None,
                   cosine: bool = False, skip_same_id: bool = False,
-                  block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                  block_rows: int = DEFAULT_BLOCK_ROWS, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """For every query vector, the ``k`` candidates with the highest score.
 
     ``queries`` and ``candidates`` have columns ``id INT, features
     ARRAY<FLOAT>``; ``exclude`` holds (``qid``, ``cid``) pairs that must not
     be listed.  The score is the dot product, or the cosine when ``cosine``
     (zero vectors then take part on neither side).  Returns ``qid, rank,
-    cid, score`` with rank 1 the best; ties are broken by candidate id.
+    cid, score`` with rank 1 the best.  Listed candidates with equal scores
+    are in id order; which of several equal ones is listed last is arbitrary.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -90,7 +93,8 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
     bc = max(1, math.ceil(nc / block_rows))
 
     def block_of(col: str, n: int):
-        return F.pmod(F.xxhash64(F.col(col)), F.lit(n)).cast("int")
+        # one type on every side, because the hash of a number depends on its type
+        return F.pmod(F.xxhash64(F.col(col).cast("int")), F.lit(n)).cast("int")
 
     q = queries.select(
         block_of("id", bq).alias("qb"), F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("cb"),
@@ -106,12 +110,9 @@ def blocked_top_k(queries: DataFrame, candidates: DataFrame, k: int, exclude: Da
             block_of("qid", bq).alias("qb"), block_of("cid", bc).alias("cb"), F.lit(2).alias("kind"),
             F.col("qid").cast("int").alias("id"), F.lit(None).cast("array<float>").alias("features"),
             F.col("cid").cast("int").alias("other")))
-    partial = parts.groupBy("qb", "cb").applyInPandas(_score_block(k, skip_same_id), _OUT_SCHEMA)
-    if bc == 1:
-        # one candidate block: each query's list is already complete and ranked
-        return partial.select("qid", "rank", "cid", "score")
+    partial = parts.groupBy("qb", "cb").applyInPandas(_score_block(k, skip_same_id, chunk_rows), _OUT_SCHEMA)
     w = Window.partitionBy("qid").orderBy(F.col("score").desc(), F.col("cid").asc())
-    return (partial.drop("rank").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return (partial.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("qid", "rank", "cid", "score"))
 
 

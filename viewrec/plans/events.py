@@ -37,14 +37,14 @@ def dedupe_page_views(events: DataFrame) -> DataFrame:
 
     Copies carry the same event id, so deduplication keys on it alone and
     rows with different ids are kept even when otherwise equal.  The copy
-    that arrived first is kept (``min_by`` over ``logged_at``); its struct
-    buffer runs in the object hash aggregate with a partial step before the
-    shuffle, where ``first()`` over string columns would force a sort.  The
-    shuffle is by event id, whose copies are few, so no key is hot.
+    that arrived first is kept (``min_by`` over ``logged_at``).  Few rows are
+    copies, so summarising them before the shuffle would only add a sort.
+    Rows are shuffled by event id first and sorted once.  An id has few
+    copies, so no key is hot.
     """
     rest = [c for c in PAGE_VIEW_COLUMNS if c != "event_id"]
     first_arrival = F.min_by(F.struct(*rest), F.col("logged_at"))
-    return (events.groupBy("event_id").agg(first_arrival.alias("_row"))
+    return (events.repartition("event_id").groupBy("event_id").agg(first_arrival.alias("_row"))
             .select("event_id", *[F.col(f"_row.{c}").alias(c) for c in rest]))
 
 
@@ -65,12 +65,17 @@ def quarantine_bad_events(events: DataFrame, out_dir: str) -> tuple[str, str]:
 
     One pass writes both, partitioned by outcome: ``<out_dir>/outcome=clean``
     holds the valid rows and ``<out_dir>/outcome=quarantine`` the invalid
-    ones with their reason.  Returns the two folder paths.
+    ones with their reason.  Both tables exist afterwards, even when no row
+    belongs to them.  Returns the two folder paths.
     """
     checked = quarantine_reason(events).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
     checked.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
-    return f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantine"
+    tables = f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantine"
+    none = events.sparkSession.createDataFrame([], checked.drop("outcome").schema)
+    for table in tables:
+        none.write.mode("append").parquet(table)
+    return tables
 
 
 def visitor_sample(events: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:

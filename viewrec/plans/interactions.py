@@ -141,12 +141,15 @@ def repartition_by_content_type(interactions: DataFrame) -> DataFrame:
             .withColumn("part", F.spark_partition_id()))
 
 
-def repartition_even(interactions: DataFrame, partitions: int = 10) -> DataFrame:
+def repartition_even(interactions: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread rows evenly over ``partitions`` partitions and show each row's ``part``.
 
+    Without a count, there are as many partitions as the cluster runs tasks at once.
+
     Round-robin placement balances partitions whatever the keys; Spark sorts
     rows before dealing them out, so a retried task places them the same way.
     """
+    partitions = partitions or interactions.sparkSession.sparkContext.defaultParallelism
     return (interactions.select(*INTERACTION_COLUMNS).repartition(partitions)
             .withColumn("part", F.spark_partition_id()))
 

@@ -78,7 +78,7 @@ def factors(model: ALSModel) -> DataFrame:
             .unionByName(model.itemFactors.select(F.lit("item").alias("side"), "id", "features")))
 
 
-def recommend_top_k(model: ALSModel, k: int = 100, users: DataFrame | None = None) -> DataFrame:
+def recommend_top_k(model: ALSModel, k: int = 100, users: DataFrame | None = None, **blocks: int) -> DataFrame:
     """Per trained user, the ``k`` items with the highest predicted rating, best first.
 
     Seen items stay in.  The lists come from the block-wise search of
@@ -90,7 +90,7 @@ def recommend_top_k(model: ALSModel, k: int = 100, users: DataFrame | None = Non
     queries = model.userFactors
     if users is not None:
         queries = queries.join(users.select(F.col("user_id").cast("int").alias("id")).distinct(), "id")
-    return as_lists(blocked_top_k(queries, model.itemFactors, k), "user_id")
+    return as_lists(blocked_top_k(queries, model.itemFactors, k, **blocks), "user_id")
 
 
 def cold_start_scoring(model: ALSModel, test: DataFrame) -> DataFrame:
@@ -133,17 +133,23 @@ def precision_at_k(lists: DataFrame, test: DataFrame, k: int = 10) -> DataFrame:
                      F.avg(F.col("hits") / F.col("n_test")).alias("recall"))
 
 
-def recommend_unseen(model: ALSModel, ratings: DataFrame, k: int = 20) -> DataFrame:
-    """Per trained user, the ``k`` best-scored items the user has no rating row for."""
+def recommend_unseen(model: ALSModel, ratings: DataFrame, k: int = 20, **blocks: int) -> DataFrame:
+    """Per trained user, the ``k`` best-scored items the user has no rating row for.
+
+    A user who has rated every item gets an empty list.  ``blocks`` sets the
+    block and chunk rows of the search.
+    """
     seen = ratings.select(F.col("user_id").alias("qid"), F.col("nid").alias("cid")).distinct()
-    ranked = blocked_top_k(model.userFactors, model.itemFactors, k, exclude=seen)
-    return as_lists(ranked, "user_id")
+    lists = as_lists(blocked_top_k(model.userFactors, model.itemFactors, k, exclude=seen, **blocks), "user_id")
+    nothing = F.array().cast(lists.schema["recommendations"].dataType)
+    return (model.userFactors.select(F.col("id").alias("user_id")).join(lists, "user_id", "left")
+            .withColumn("recommendations", F.coalesce("recommendations", nothing)))
 
 
-def similar_items(model: ALSModel, k: int = 10) -> DataFrame:
+def similar_items(model: ALSModel, k: int = 10, **blocks: int) -> DataFrame:
     """Per item with a non-zero vector, the ``k`` most cosine-similar other items."""
     items = model.itemFactors
-    ranked = blocked_top_k(items, items, k, cosine=True, skip_same_id=True)
+    ranked = blocked_top_k(items, items, k, cosine=True, skip_same_id=True, **blocks)
     return ranked.select(F.col("qid").alias("nid"), F.col("rank").cast("int").alias("rank"),
                          F.col("cid").alias("similar_nid"), F.col("score").alias("similarity"))
 

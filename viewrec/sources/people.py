@@ -44,9 +44,14 @@ def create_bucketed_table(df: DataFrame, name: str, location: str, buckets: int
     Fails without writing when the table already exists.  The table is
     external (its files live at ``location``), so the data outlives the
     session and :func:`open_bucketed_table` can register it again.
+
+    Each bucket is written by several tasks, chosen by a hash of the whole
+    row, so a value that many rows share is spread over them.
     """
     spark = df.sparkSession
-    (df.repartition(bucket_aligned_partitions(spark, buckets), column)
+    tasks = bucket_aligned_partitions(spark, buckets)
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(max(4, tasks // buckets)))
+    (df.repartition(tasks, F.pmod(F.hash(column), F.lit(buckets)), part)
      .write.format("parquet").bucketBy(buckets, column)
      .mode("errorifexists").option("path", location).saveAsTable(name))
 
