@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewrec.workspace import materialize
+
 #: Hash ranges per pattern whose sizes are summed before one of them is looked at row by row.
 RANGES = 1 << 12
 
@@ -125,8 +127,9 @@ def mix_sources(documents: DataFrame, members: Column, weights: tuple[float, ...
         F.coalesce(F.to_json(F.array_sort(F.array_distinct(members))), F.lit("")).alias("_mix_pattern"),
         F.array_sort(F.array_distinct(members)).alias("_mix_members"),
         F.xxhash64(F.lit(seed), "doc_id", F.crc32(text.cast("binary"))).alias("_mix_order"))
-    narrow = keyed.select("_mix_pattern", "_mix_members", "_mix_words", "_mix_order",
-                          F.shiftright("_mix_order", 64 - RANGES.bit_length() + 1).alias("range"))
+    # the words of a text are counted once for all that follows but the final choice
+    narrow = materialize(keyed.select("_mix_pattern", "_mix_members", "_mix_words", "_mix_order", F.shiftright(
+        "_mix_order", 64 - RANGES.bit_length() + 1).alias("range")), "sizes")
     patterns = sorted(narrow.groupBy("_mix_pattern").agg(
         F.first("_mix_members").alias("members"), F.sum("_mix_words").alias("words")).collect(),
         key=lambda r: r["_mix_pattern"])
