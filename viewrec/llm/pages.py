@@ -190,8 +190,9 @@ def fit_weights(pages: DataFrame, most_rows: int = 2000) -> dict[str, float]:
     their markup count.  A kind weighs the log odds of standing inside an
     article.  Words weigh at least 0.5, tags at most -0.5.
     """
-    chosen = pages.select("page_id", "html").orderBy(F.xxhash64(F.lit(5), "page_id"), "page_id").limit(most_rows)
-    rows = (chosen.repartition("page_id").mapInPandas(_tally, "kind string, inside long, outside long")
+    chosen = pages.select("page_id").distinct().orderBy(F.xxhash64(F.lit(5), "page_id"), "page_id").limit(most_rows)
+    # at most most_rows ids are broadcast, so no page is shuffled
+    rows = (pages.select("page_id", "html").join(F.broadcast(chosen), "page_id").mapInPandas(_tally, "kind string, inside long, outside long")
             .groupBy("kind").agg(F.sum("inside").alias("i"), F.sum("outside").alias("o")).collect())
     odds = {r["kind"]: math.log((r["i"] + 1) / (r["o"] + 1)) for r in rows}
     return {k: max(0.5, min(v, 2)) if k == "" else min(-0.5, max(v, -4)) for k, v in odds.items()}

@@ -96,7 +96,8 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, most_rows: int = 16000,
     """
     chosen = (ratings.where("grade is not null").select("doc_id", F.col("grade").cast("int"))
               .orderBy(F.xxhash64(F.lit(7), "doc_id"), "doc_id", "grade").limit(most_rows))
-    rows = (documents.select("doc_id", "text").join(chosen, "doc_id")
+    # at most most_rows ids are broadcast, so no text is shuffled
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .mapInPandas(_hashed, "grade int, buckets binary").toArrow().to_pandas())
     if rows["grade"].nunique() < 2:
         return None
