@@ -18,7 +18,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.llm.best import SCHEMA, answer_frame, answer_row, merge_best
@@ -27,7 +27,7 @@ from viewrec.workspace import materialize
 #: Queries sent to the tasks at once.
 QUERY_BLOCK = 4096
 #: Vectors indexed together.
-PART_ROWS = 1 << 15
+PART_ROWS = 1 << 13
 
 
 def usable(vectors: DataFrame) -> DataFrame:
@@ -84,12 +84,15 @@ class PermutationIndex:
         bar = np.partition(common, len(common) - most)[len(common) - most]
         near = np.flatnonzero(common >= max(bar, 0))
         scores = np.einsum("ij,j->i", self.vectors[near], query)
+        if len(near) > count:
+            high = scores >= np.partition(scores, len(scores) - count)[len(scores) - count]
+            near, scores = near[high], scores[high]
         best = np.lexsort((self.ids[near], -scores))[:count]
         return self.ids[near][best], scores[best]
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20, pivots: int = 256,
-                       depth: int = 64, share: float = 0.2) -> DataFrame:
+                       depth: int = 64, share: float = 0.15) -> DataFrame:
     """The ``count`` rows of ``vectors`` with the largest inner product with each query.
 
     Both tables have ``vec_id`` and ``embedding``; see :func:`usable` for rows
@@ -102,16 +105,15 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     pivots are the only sample.
     """
     base = materialize(usable(vectors), "vectors")
-    asked = materialize(usable(queries).withColumn(
-        "block", F.floor(F.row_number().over(Window.partitionBy(F.pmod("vec_id", F.lit(64))).orderBy("vec_id"))
-                         * 64 / QUERY_BLOCK).cast("int")), "queries")
+    asked = materialize(usable(queries), "queries")
+    blocks = -(-asked.count() // QUERY_BLOCK) or 1
+    parts = base.coalesce(-(-base.count() // PART_ROWS) or 1)
     chosen = choose_pivots(base, pivots)
     context = base.sparkSession.sparkContext
     shared_pivots = context.broadcast(chosen)
-    last = asked.agg(F.max("block")).first()[0]
 
     def answer(block: int) -> DataFrame:
-        rows = asked.where(F.col("block") == block).select("vec_id", "vector").toArrow().to_pandas()
+        rows = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().to_pandas()
         shared = context.broadcast((rows["vec_id"].to_numpy(), list(rows["vector"])))
 
         def part(ids: np.ndarray, table: np.ndarray) -> pd.DataFrame:
@@ -138,6 +140,6 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
             for own in held.values():
                 yield part(*map(np.concatenate, zip(*own)))
 
-        return base.mapInPandas(run, SCHEMA)
+        return parts.mapInPandas(run, SCHEMA)
 
-    return merge_best(reduce(DataFrame.union, [answer(b) for b in range((last or 0) + 1)]), count, "vec_id")
+    return merge_best(reduce(DataFrame.union, [answer(b) for b in range(blocks)]), count, "vec_id")
