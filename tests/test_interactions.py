@@ -62,11 +62,11 @@ def test_repartition_by_type_colocates(spark, sf_small):
 
 def test_even_and_visitor_kind_layouts(spark, sf_small):
     base = it.extract_tables(spark, sf_small)
+    sizes = [r["count"] for r in it.repartition_even(base, 10).groupBy("part").count().collect()]
+    assert sum(sizes) == base.count() and len(sizes) == 10 and max(sizes) - min(sizes) <= 1
     even = it.run_repartition_even(spark, sf_small)
-    sizes = [r["count"] for r in even.groupBy("part").count().collect()]
-    assert sum(sizes) == base.count() and len(sizes) == spark.sparkContext.defaultParallelism
-    # each input partition is dealt out evenly
-    assert max(sizes) - min(sizes) <= base.rdd.getNumPartitions()
+    assert even.count() == base.count()
+    assert even.select("part").distinct().count() == spark.sparkContext.defaultParallelism
     kind = it.run_repartition_by_visitor_kind(spark, sf_small)
     flags = kind.select(F.col("_uid").startswith("u").alias("u"), F.col("_uid").startswith("d").alias("d"), "part")
     assert flags.groupBy("u", "d").agg(F.countDistinct("part").alias("p")).where("p > 1").count() == 0
