@@ -1,9 +1,11 @@
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.conftest import assert_same_rows, duck_for
+from viewrec.operators import cooccurrence
 from viewrec.plans import approx as ap
 
 
@@ -77,5 +79,18 @@ def test_co_viewed_with_visitor_slices(spark, sf_small):
     from pyspark.sql import functions as F
     cells = ap._items(ap.page_views_table(spark, sf_small), "2018-09-01", "2018-09-30").select(
         F.col("distinct_id").alias("visitor"), "code", "item")
-    got = co_viewed_pairs(cells, 2, block_items=7, cells_per_task=10)
+    # some items have more visitors than half of a task's cells
+    assert cells.distinct().groupBy("code", "item").count().where("count > 30").count() > 1
+    got = co_viewed_pairs(cells, 2, block_items=50, cells_per_task=60)
     assert_same_rows(got, duck_for(sf_small), ap.CO_VIEWED_ITEMS_SQL.replace(">= 3", ">= 2"))
+
+
+def test_pairs_below_the_threshold_stay_in_their_task():
+    """Without an item too popular for one task, every counted pair reaches the threshold."""
+    # made up: 40 visitors, each with six of twelve items
+    cells = pd.DataFrame([(f"u:{v}", (v * 7 + i * (1 + v % 3)) % 12) for v in range(40) for i in range(6)],
+                         columns=["visitor", "number"]).drop_duplicates().assign(block=0)
+    whole = cooccurrence._count_block(9)((0, 0, 1, 0), cells)
+    sliced = cooccurrence._count_block(9)((0, 0, 2, 0), cells)
+    assert 0 < len(whole) < len(sliced) and whole["together"].min() >= 9
+    assert sliced[sliced["together"] >= 9].reset_index(drop=True).equals(whole)

@@ -1,87 +1,25 @@
-"""Mergeable summaries for one-pass, bounded-memory statistics.
-
-Heavy hitters use the Misra-Gries summary: each task keeps at most ``k``
-counters over its rows, decrementing all of them when a new key does not
-fit, and reports its counters plus the total it decremented.  Summaries
-from all tasks are then summed per key.  For every key the true count lies
-between the summed counter and the summed counter plus the total
-decrement, and the total decrement is at most ``N / (k + 1)``.
-"""
+"""Heavy hitters from a mergeable summary, in one pass and bounded memory."""
 
 from __future__ import annotations
 
 import math
-from typing import Iterator, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from viewrec.workspace import materialize
-
-
-def _reduce(counters: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Keep at most ``k`` counters: subtract the (k+1)-th largest from all."""
-    if len(counters) <= k:
-        return counters, 0
-    cut = int(counters.nlargest(k + 1).iloc[-1])
-    kept = counters - cut
-    return kept[kept > 0], cut
-
-
-def _summarise(key_cols: Sequence[str], k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = None
-        dec, total = 0, 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            total += len(pdf)
-            vc = pdf.value_counts(list(key_cols), dropna=False)
-            counters = vc if counters is None else counters.add(vc, fill_value=0)
-            counters, cut = _reduce(counters.astype("int64"), k)
-            dec += cut
-        rows = []
-        if counters is not None and len(counters):
-            idx = counters.index.to_frame(index=False)
-            idx.columns = list(key_cols)
-            idx["n"] = counters.to_numpy(dtype="int64")
-            idx["kind"] = 0
-            rows.append(idx)
-        stats = {c: [None] for c in key_cols}
-        stats.update({"n": [total], "kind": [1], "dec": [dec]})
-        rows.append(pd.DataFrame(stats))
-        out = pd.concat(rows, ignore_index=True)
-        out["dec"] = out.get("dec", 0)
-        out["dec"] = out["dec"].fillna(0).astype("int64")
-        yield out[[*key_cols, "n", "kind", "dec"]]
-    return run
 
 
-def heavy_hitters(rows: DataFrame, key_cols: Sequence[str], phi: float) -> DataFrame:
-    """Keys holding more than ``phi`` of all rows, with an over-estimate of their count.
+def heavy_hitters(rows: DataFrame, key: str, phi: float) -> DataFrame:
+    """Values of the text column ``key`` holding more than ``phi`` of all rows, with an estimate of their count.
 
     Every key with more than ``phi * N`` rows is reported, no key with fewer
     than ``phi * N / 2`` is, and ``estimate`` is never below the true count
-    nor above it by more than ``phi * N / 2``.  Each task holds at most
-    ``ceil(2 / phi)`` counters, whatever the number of distinct keys.
-    Returns the key columns and ``estimate``.
+    nor above it by more than ``phi * N / 2``.  The summary tracks ``8 / phi``
+    keys, whose error is at most a third of ``phi * N``.
     """
-    if not 0 < phi < 1:
-        raise ValueError("phi must lie in (0, 1)")
-    k = math.ceil(2.0 / phi)
-    fields = [rows.schema[c] for c in key_cols]
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in fields]
-                          + [T.StructField("n", T.LongType()), T.StructField("kind", T.IntegerType()),
-                             T.StructField("dec", T.LongType())])
-    # the summaries are small (at most k + 1 rows per task): materialise them once
-    summaries = materialize(rows.select(*key_cols).mapInPandas(_summarise(key_cols, k), schema), "heavy-hitters")
-    totals = summaries.where(F.col("kind") == 1).agg(F.sum("n").alias("N"), F.sum("dec").alias("D"))
-    n_total = totals.select("N").scalar()
-    decrement = totals.select("D").scalar()
-    counters = (summaries.where(F.col("kind") == 0).groupBy(*key_cols)
-                .agg(F.sum("n").alias("_c")))
-    estimate = F.col("_c") + F.coalesce(decrement, F.lit(0))
-    return (counters.where(estimate > F.lit(phi) * n_total)
-            .select(*key_cols, estimate.cast("bigint").alias("estimate")))
+    if not 1e-5 <= phi < 1:
+        raise ValueError("phi must lie between 0.00001 and 1")
+    # an estimate above phi * N needs half as many rows, so at most 2 / phi keys are reported
+    top = F.expr(f"approx_top_k({key}, {math.ceil(2 / phi)}, {math.ceil(8 / phi)})")
+    return (rows.agg(top.alias("top"), F.count(key).alias("n")).select("n", F.explode("top").alias("found"))
+            .where(F.col("found.count") > phi * F.col("n"))
+            .select(F.col("found.item").alias(key), F.col("found.count").alias("estimate")))

@@ -4,8 +4,8 @@ Distinct visitors are estimated with HyperLogLog sketches (``hll_sketch_agg``),
 which are small, mergeable partial aggregates: each task builds one sketch
 per group and only sketches cross the shuffle.  Small groups stay in the
 sketch's exact list mode, so low counts come out exact.  Quantiles use
-Spark's mergeable percentile summary, and heavy items a Misra-Gries summary
-with a fixed number of counters per task.
+Spark's mergeable percentile summary, and heavy items its summary of frequent
+values.
 """
 
 from __future__ import annotations
@@ -56,8 +56,10 @@ def approx_views_per_visitor_quantiles(events: DataFrame, date_from=MONTH_FROM,
 
 def approx_top_items(events: DataFrame, phi: float = 0.001, date_from=MONTH_FROM, date_to=MONTH_TO) -> DataFrame:
     """Items holding more than ``phi`` of all counted views, with over-estimated counts."""
-    hot = heavy_hitters(_items(events, date_from, date_to).select("code", "item"), ["code", "item"], phi)
-    return hot.select("code", "item", F.col("estimate").alias("views_est"))
+    keys = _items(events, date_from, date_to).select(F.concat_ws(":", "code", "item").alias("key"))
+    code = F.substring_index("key", ":", 1)
+    return heavy_hitters(keys, "key", phi).select(
+        code.alias("code"), F.substr("key", F.length(code) + 2).alias("item"), F.col("estimate").alias("views_est"))
 
 
 def co_viewed_items(events: DataFrame, min_count: int = 3, date_from=MONTH_FROM, date_to=MONTH_TO) -> DataFrame:
