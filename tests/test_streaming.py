@@ -83,3 +83,27 @@ def test_dedupe_with_retention(spark, tmp_path, sf_small):
     sv.start_dedupe_events(sv.page_view_stream(spark, src), out, ck, retention="365 days").awaitTermination()
     got = spark.read.schema(sv.PAGE_VIEW_SCHEMA).parquet(out)
     assert_same_rows(got, duck_for(sf_small), "SELECT DISTINCT * FROM page_views")
+
+
+def test_running_tables_over_several_batches(spark, tmp_path, sf_small):
+    """Hourly, late-cutoff and dedupe streams over five batches, the running tables also after compaction."""
+    con, src = duck_for(sf_small), str(tmp_path / "src")
+    ex.page_views_table(spark, sf_small).repartitionByRange(5, "logged_at").write.parquet(src)
+
+    def run(start, name):
+        out = str(tmp_path / name)
+        stream = sv.page_view_stream(sv.stream_session(spark), src, max_files_per_trigger=1)
+        start(stream, out, str(tmp_path / f"{name}-checkpoint")).awaitTermination()
+        return out
+
+    hourly, daily = run(sv.start_hourly_views, "hourly"), run(sv.start_late_cutoff_views, "daily")
+    assert spark.read.parquet(hourly).select("batch").distinct().count() == 5
+    for upto in (None, 1, 3):
+        if upto is not None:
+            sv.compact_changes(spark, hourly, ["window_start", "code", "distinct_id"], ["views"], upto)
+            sv.compact_changes(spark, daily, ["date", "code"], ["views"], upto)
+        assert_same_rows(sv.hourly_views_table(spark, hourly), con, jobs.STREAMING_HOURLY_VIEWS_SQL)
+        assert_same_rows(sv.latest_values(spark, daily, ["date", "code"], ["views"]), con,
+                         jobs.STREAMING_LATE_CUTOFF_VIEWS_SQL)
+    deduped = spark.read.schema(sv.PAGE_VIEW_SCHEMA).parquet(run(sv.start_dedupe_events, "deduped"))
+    assert_same_rows(deduped, con, "SELECT DISTINCT * FROM page_views")
