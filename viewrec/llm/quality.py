@@ -1,9 +1,12 @@
 """Grade documents with an ordinal (cumulative-link) regression on hashed text.
 
-One linear score over hashed words and character triples is shared by all
-grades, and ordered thresholds cut it:
-P(grade <= j) = sigmoid(threshold_j - score).  The model gives an expected
-grade and the probability of reaching a wanted grade.
+One linear score over hashed words and word parts is shared by all grades, and
+ordered thresholds cut it: P(grade <= j) = sigmoid(threshold_j - score).  The
+model gives an expected grade and the probability of reaching a wanted grade.
+
+A few telling words decide whether a long text is toxic.  So a bucket learns at
+the rate at which it tells grades apart, and buckets that do not are left out.
+Otherwise the many rare words of a long text outweigh them.
 """
 
 from __future__ import annotations
@@ -19,8 +22,12 @@ from pyspark.sql import functions as F
 from viewrec.llm.text import WordHasher, utf8
 
 #: log2 of the number of hashed weights.
-WEIGHT_BITS = 18
-_TRIPLE = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
+WEIGHT_BITS = 20
+#: Bytes of a word part.
+PART_BYTES = 6
+#: Standard errors by which a bucket's log odds must differ between grades to count.
+LEAST_ASSOCIATION = 2.5
+_BASE = np.uint32(0x9E3779B1)
 
 
 def _sigmoid(x):
@@ -28,16 +35,17 @@ def _sigmoid(x):
 
 
 def features(hasher: WordHasher, text) -> np.ndarray:
-    """Distinct buckets of a text's words and character triples."""
+    """Buckets of a text's words and word parts, repeats included."""
     raw = utf8(text)
     data = np.frombuffer(raw, np.uint8).astype(np.uint32)
-    shift = np.uint32(32 - WEIGHT_BITS)
-    triples = (data[:-2] * _TRIPLE[0] + data[1:-1] * _TRIPLE[1] + data[2:] * _TRIPLE[2]) >> shift
-    words = (hasher.words(raw) >> np.uint64(64 - WEIGHT_BITS)).astype(np.uint32)
-    seen = np.zeros(1 << WEIGHT_BITS, bool)
-    seen[triples] = True
-    seen[words] = True
-    return np.flatnonzero(seen).astype(np.int32)
+    parts = np.zeros(max(len(data) - PART_BYTES + 1, 0), np.uint32)
+    for i in range(PART_BYTES if len(parts) else 0):
+        parts *= _BASE
+        parts += data[i:i + len(parts)]
+    parts ^= parts >> np.uint32(15)
+    parts *= _BASE
+    words = hasher.words(raw) >> np.uint64(64 - WEIGHT_BITS)
+    return np.concatenate((parts >> np.uint32(32 - WEIGHT_BITS), words.astype(np.uint32))).view(np.int32)
 
 
 @dataclass
@@ -49,14 +57,43 @@ class GradeModel:
         """P(grade <= j) per score and threshold."""
         return _sigmoid(self.thresholds[None, :] - scores[:, None])
 
+    def scores(self, texts) -> np.ndarray:
+        """Sum of the weights of each text's distinct buckets."""
+        hasher, telling = WordHasher(fold=True), self.weights != 0
+        found = (features(hasher, text) for text in texts)
+        return np.array([self.weights[np.unique(own[telling[own]])].sum() for own in found])
+
 
-def _fit(buckets: list[np.ndarray], grades: np.ndarray, epochs: int, batch: int, rate: float) -> GradeModel:
+def _associations(buckets: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
+    """How clearly each bucket tells lower from higher grades, at the threshold where it does so best.
+
+    This is the difference of its log odds in standard errors, less :data:`LEAST_ASSOCIATION`, or 0.
+    """
+    held = np.zeros((int(grades.max()) + 1, 1 << WEIGHT_BITS))
+    for grade, own in zip(grades, buckets):
+        held[grade, own] += 1
+    rows, best = np.bincount(grades), np.zeros(1 << WEIGHT_BITS)
+    for cut in range(1, len(held)):
+        odds, variance = 0, 0
+        for sign, part in ((1, slice(cut, None)), (-1, slice(cut))):
+            having = held[part].sum(axis=0) + 0.5
+            lacking = rows[part].sum() + 1 - having
+            odds, variance = odds + sign * np.log(having / lacking), variance + 1 / having + 1 / lacking
+        best = np.maximum(best, np.abs(odds) / np.sqrt(variance))
+    return np.maximum(best - LEAST_ASSOCIATION, 0)
+
+
+def _fit(buckets: list[np.ndarray], grades: np.ndarray, steps: int, batch: int, rate: float) -> GradeModel:
     """AdaGrad on the ordinal likelihood; a row's gradient by score is 1 - F(upper) - F(lower)."""
+    association = _associations(buckets, grades)
+    telling = np.flatnonzero(association)
+    place = np.cumsum(association > 0) - 1
+    buckets, rates = [place[own[association[own] > 0]] for own in buckets], rate * association[telling]
     top = int(grades.max())
     share = np.cumsum(np.bincount(grades, minlength=top + 1))[:-1] / len(grades)
-    model = GradeModel(np.zeros(1 << WEIGHT_BITS), np.log((share + 1e-3) / (1 - share + 1e-3)))
-    squares, bend, order = np.full(1 << WEIGHT_BITS, 1e-3), np.full(top, 1.0), np.random.default_rng(3)
-    for _ in range(epochs):
+    model = GradeModel(np.zeros(len(telling)), np.log((share + 1e-3) / (1 - share + 1e-3)))
+    squares, bend, order = np.full(len(telling), 1e-3), np.full(top, 1.0), np.random.default_rng(3)
+    for _ in range(-(-steps * batch // len(grades))):
         rows = order.permutation(len(grades))
         for i in range(0, len(rows), batch):
             part = rows[i:i + batch]
@@ -69,29 +106,33 @@ def _fit(buckets: list[np.ndarray], grades: np.ndarray, epochs: int, batch: int,
             slope = (1 - upper - lower) / len(part)
             step = np.bincount(at, slope[row], len(squares))
             squares += step * step
-            model.weights -= rate * step / np.sqrt(squares)
+            model.weights -= rates * step / np.sqrt(squares)
             odds = np.maximum(upper - lower, 1e-9) * len(part)
             pull = np.zeros(top)
             np.add.at(pull, np.minimum(y, top - 1), np.where(y < top, -upper * (1 - upper) / odds, 0))
             np.add.at(pull, np.maximum(y - 1, 0), np.where(y > 0, lower * (1 - lower) / odds, 0))
             bend += pull * pull
             model.thresholds = np.maximum.accumulate(model.thresholds - 0.5 * pull / np.sqrt(bend))
-    return model
+    weights = np.zeros(1 << WEIGHT_BITS)
+    weights[telling] = model.weights
+    return GradeModel(weights, model.thresholds)
 
 
 def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    hasher = WordHasher()
+    hasher = WordHasher(fold=True)
     for batch in batches:
-        yield pd.DataFrame({"grade": batch["grade"], "buckets": [features(hasher, t).tobytes() for t in batch["text"]]})
+        yield pd.DataFrame({"grade": batch["grade"],
+                            "buckets": [np.unique(features(hasher, t)).tobytes() for t in batch["text"]]})
 
 
-def fit_grades(documents: DataFrame, ratings: DataFrame, most_rows: int = 16000, epochs: int = 6,
-               batch: int = 64, rate: float = 0.05) -> GradeModel | None:
+def fit_grades(documents: DataFrame, ratings: DataFrame, most_rows: int = 8000, steps: int = 1500,
+               batch: int = 64, rate: float = 0.01) -> GradeModel | None:
     """Fit the grade model on documents rated in ``ratings`` (``doc_id``, ``grade`` from 0).
 
     At most ``most_rows`` rated documents are used, chosen by a hash of their
     id, so reruns agree.  They are the only rows that reach the driver, as
-    hashed buckets.  Rows without a grade are left out.  Returns None if no
+    hashed buckets.  Rows without a grade are left out.  ``steps`` batches of
+    ``batch`` rows are learned from, whatever their number.  Returns None if no
     two grades remain.
     """
     chosen = (ratings.where("grade is not null").select("doc_id", F.col("grade").cast("int"))
@@ -102,7 +143,7 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, most_rows: int = 16000,
     if rows["grade"].nunique() < 2:
         return None
     rows = rows.sort_values(["grade", "buckets"])
-    return _fit([np.frombuffer(b, np.int32) for b in rows["buckets"]], rows["grade"].to_numpy(), epochs, batch, rate)
+    return _fit([np.frombuffer(b, np.int32) for b in rows["buckets"]], rows["grade"].to_numpy(), steps, batch, rate)
 
 
 def grade_documents(documents: DataFrame, model: GradeModel | None, wanted: int) -> DataFrame:
@@ -119,10 +160,9 @@ def grade_documents(documents: DataFrame, model: GradeModel | None, wanted: int)
 
     @F.pandas_udf("expected_grade double, tail_probability double")
     def grade(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        hasher, fitted = WordHasher(), GradeModel(*shared.value)
+        fitted = GradeModel(*shared.value)
         for part in texts:
-            scores = np.array([fitted.weights[features(hasher, t)].sum() for t in part])
-            above = 1 - fitted.at_most(scores)
+            above = 1 - fitted.at_most(fitted.scores(part))
             yield pd.DataFrame({"expected_grade": above.sum(axis=1), "tail_probability": above[:, wanted - 1]})
 
     return (kept.withColumn("_grade", grade("text"))
