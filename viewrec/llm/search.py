@@ -4,10 +4,14 @@ Each task builds the inverted index of its documents.  Document frequencies,
 counts and lengths are summed over all shards, so a document scores the same
 wherever it lies, and merging the shards' best answers is exact.
 
-A shard's documents are scored in blocks, for many queries at once.  Rare
-terms are added up from their postings.  Frequent terms are bounded first by
+A shard's documents are scored in blocks, for many queries at once.  Documents
+that hold the same of the shard's commonest terms stand together, so a block is
+mostly of one language and its bounds are tight.  Rare terms are added up from
+their postings.  Frequent terms are bounded first by
 their largest impact in the block.  A query whose bound stays below the score
 of its ``count``-th best document so far skips the block, as in block-max WAND.
+Open blocks are scored in single precision first.  What may be among the best
+is then scored exactly.
 """
 
 from __future__ import annotations
@@ -28,11 +32,18 @@ from viewrec.workspace import materialize
 #: BM25 saturation and length normalisation.
 K1, B = 1.2, 0.75
 #: Queries answered in one pass, documents in a shard, and documents in a block.
-QUERY_BLOCK, SHARD_ROWS, BLOCK_ROWS = 4096, 1 << 14, 256
+QUERY_BLOCK, SHARD_ROWS, BLOCK_ROWS = 4096, 1 << 12, 128
+#: Answers scored exactly at once.
+EXACT_ROWS = 2048
 #: Share of a shard's documents from which a term counts as frequent.
-FREQUENT = 0.05
+FREQUENT = 0.04
+#: Commonest terms of a shard by which its documents are ordered.
+ORDER_TERMS = 8
 #: Scores are rounded so that copies of a document tie.
 DECIMALS = 6
+LEAST = 10.0 ** -DECIMALS
+#: Relative error allowed for in scores of single precision; their true error is far smaller.
+SLACK = 1e-3
 _SHARD = ("ids array<long>, lengths array<int>, terms array<long>, found array<int>, rows binary, counts binary")
 
 
@@ -41,15 +52,22 @@ def _terms(hasher: WordHasher, text) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _index_shard(ids: list, texts: list) -> dict:
-    """Postings sorted by term, then document; documents sorted by id."""
-    hasher, order = WordHasher(fold=True), sorted(range(len(ids)), key=ids.__getitem__)
-    found = [_terms(hasher, texts[i]) for i in order]
+    """Postings sorted by term; documents ordered by the common terms they hold, then by length."""
+    hasher = WordHasher(fold=True)
+    found = [_terms(hasher, text) for text in texts]
     terms, counts = np.concatenate([t for t, _ in found]), np.concatenate([c for _, c in found])
-    rows = np.repeat(np.arange(len(ids), dtype=np.uint16), [len(t) for t, _ in found])
+    rows, lengths = np.repeat(np.arange(len(ids)), [len(t) for t, _ in found]), np.array([c.sum() for _, c in found])
     by_term = np.argsort(terms, kind="stable")
     distinct, sizes = np.unique(terms, return_counts=True)
-    return {"ids": [ids[i] for i in order], "lengths": [int(c.sum()) for _, c in found],
-            "terms": distinct.view(np.int64), "found": sizes.astype(np.int32), "rows": rows[by_term].tobytes(),
+    ends = np.cumsum(sizes)
+    holds = np.zeros((ORDER_TERMS, len(ids)), bool)
+    for common, t in zip(holds, np.argsort(-sizes, kind="stable")):
+        common[rows[by_term[ends[t] - sizes[t]:ends[t]]]] = True
+    order = np.lexsort((lengths, *holds[::-1]))
+    place = np.empty(len(ids), np.uint16)
+    place[order] = np.arange(len(ids))
+    return {"ids": np.asarray(ids)[order], "lengths": lengths[order].astype(np.int32),
+            "terms": distinct.view(np.int64), "found": sizes.astype(np.int32), "rows": place[rows[by_term]].tobytes(),
             "counts": counts[by_term].astype(np.uint32).tobytes()}
 
 
@@ -93,10 +111,11 @@ def search_shard(shard: dict, queries: SimpleNamespace, count: int, mean_length:
     _, mine, asked = np.intersect1d(np.asarray(shard["terms"]), queries.terms, return_indices=True)
     first = np.concatenate(([0], np.cumsum(sizes)))[mine]
     at = _ranges(first, sizes[mine])
-    term = np.repeat(np.arange(len(mine)), sizes[mine])
-    rows = np.frombuffer(shard["rows"], np.uint16)[at].astype(np.int64)
+    term = np.repeat(np.arange(len(mine), dtype=np.int32), sizes[mine])
+    rows = np.frombuffer(shard["rows"], np.uint16)[at].astype(np.int32)
     counts = np.frombuffer(shard["counts"], np.uint32)[at].astype(np.float64)
-    impact = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[rows] / mean_length))
+    impact = counts * (K1 + 1) / (counts + (K1 * (1 - B + B * lengths / mean_length))[rows])
+    del at, counts
 
     dense = np.flatnonzero(sizes[mine] >= FREQUENT * len(ids))
     place = np.full(len(mine), -1)
@@ -107,35 +126,46 @@ def search_shard(shard: dict, queries: SimpleNamespace, count: int, mean_length:
     weights = np.zeros((len(queries.ids), len(dense)))
     picked = _ranges(queries.start[asked[dense]], queries.size[asked[dense]])
     weights[queries.query[picked], np.repeat(np.arange(len(dense)), queries.size[asked[dense]])] = queries.weight[picked]
-    bounds = weights @ impacts.reshape(len(dense), spread, BLOCK_ROWS).max(axis=2) if len(dense) else \
-        np.zeros((len(queries.ids), spread))
+    largest = impacts.reshape(len(dense), spread, BLOCK_ROWS).max(axis=2)
+    bounds = weights @ largest
 
+    # only the postings of rare terms are still needed, block by block
     rest = np.flatnonzero(~often)
     rest = rest[np.argsort(rows[rest] // BLOCK_ROWS, kind="stable")]
-    edges = np.searchsorted(rows[rest] // BLOCK_ROWS, np.arange(spread + 1))
+    term, rows, impact = term[rest], rows[rest], impact[rest]
+    edges = np.searchsorted(rows // BLOCK_ROWS, np.arange(spread + 1))
+    del rest, often
     best = np.zeros((len(queries.ids), count))
+    rough_weights = weights.astype(np.float32)
     hits: list[tuple] = []
     for block in range(spread):
-        posting = rest[edges[block]:edges[block + 1]]
+        posting = slice(edges[block], edges[block + 1])
         own = asked[term[posting]]
         pair = _ranges(queries.start[own], queries.size[own])
         cell = queries.query[pair] * BLOCK_ROWS + np.repeat(rows[posting] % BLOCK_ROWS, queries.size[own])
-        scores = np.bincount(cell, queries.weight[pair] * np.repeat(impact[posting], queries.size[own]),
-                             len(queries.ids) * BLOCK_ROWS).astype(float).reshape(-1, BLOCK_ROWS)
-        bar = best.min(axis=1)
-        open_ = np.flatnonzero(scores.max(axis=1) + bounds[:, block] + 10.0 ** -DECIMALS >= bar)
-        scores = scores[open_]
-        if len(dense):
-            scores += weights[open_] @ impacts[:, block * BLOCK_ROWS:(block + 1) * BLOCK_ROWS]
-        scores = np.round(scores, DECIMALS)
-        some = np.flatnonzero(scores.max(axis=1, initial=0) >= np.maximum(bar[open_], 10.0 ** -DECIMALS))
-        open_, scores = open_[some], scores[some]
-        both = np.concatenate((best[open_], scores), axis=1)
+        rare = np.bincount(cell, queries.weight[pair] * np.repeat(impact[posting], queries.size[own]),
+                           len(queries.ids) * BLOCK_ROWS).astype(float).reshape(-1, BLOCK_ROWS)
+        bar = np.maximum(best.min(axis=1) * (1 - SLACK), LEAST / 2)
+        open_ = np.flatnonzero(rare.max(axis=1) + bounds[:, block] >= bar)
+        held = np.flatnonzero(largest[:, block])
+        rough = rare[open_] + (rough_weights[np.ix_(open_, held)]
+                               @ impacts[held, block * BLOCK_ROWS:(block + 1) * BLOCK_ROWS].astype(np.float32))
+        some = np.flatnonzero(rough.max(axis=1) >= bar[open_])
+        open_, rough = open_[some], rough[some]
+        both = np.concatenate((best[open_], rough), axis=1)
         best[open_] = np.partition(both, both.shape[1] - count, axis=1)[:, -count:]
-        query, row = np.nonzero(scores >= np.maximum(best[open_].min(axis=1), 10.0 ** -DECIMALS)[:, None])
-        hits.append((open_[query], row + block * BLOCK_ROWS, scores[query, row]))
-    query, row, score = map(np.concatenate, zip(*hits))
-    order = np.lexsort((row, -score, query))
+        query, row = np.nonzero(rough >= np.maximum(best[open_].min(axis=1) * (1 - SLACK), LEAST / 2)[:, None])
+        hits.append((open_[query], row + block * BLOCK_ROWS, rare[open_[query], row], rough[query, row]))
+    query, row, score, rough = map(np.concatenate, zip(*hits))
+    last = rough >= best.min(axis=1)[query] * (1 - SLACK)
+    query, row, score = query[last], row[last], score[last]
+    for i in range(0, len(query), EXACT_ROWS):
+        part = slice(i, i + EXACT_ROWS)
+        score[part] += np.einsum("ij,ji->i", weights[query[part]], impacts[:, row[part]])
+    score = np.round(score, DECIMALS)
+    found = score >= LEAST
+    query, row, score = query[found], row[found], score[found]
+    order = np.lexsort((ids[row], -score, query))
     query, row, score = query[order], row[order], score[order]
     starts = np.flatnonzero(np.concatenate(([True], query[1:] != query[:-1]))) if len(query) else []
     return [answer_row(int(queries.ids[query[s]]), ids[row[s:e][:count]], score[s:e][:count])
