@@ -84,7 +84,7 @@ def run_mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words taken from every document so that the sources reach their weights."""
     mix = mix_sources(_table(spark, data_dir, "documents").select("doc_id", "text", "source"), F.array("source"))
     sources = mix.sources.withColumnRenamed("source", "of")
-    return mix.documents.join(sources, F.col("source").eqNullSafe(F.col("of"))).select(
+    return mix.documents.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("of"))).select(
         "doc_id", F.col("words").alias("size"), "source_size", "target",
         (F.col("words") * F.col("copies")).alias("taken"), "source")
 

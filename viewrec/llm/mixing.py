@@ -154,7 +154,7 @@ def mix_sources(documents: DataFrame, members: Column, weights: tuple[float, ...
     edge = (upto.join(plan, "_mix_pattern").where("upto > part and upto - n <= part")
             .select("_mix_pattern", "range", "part", (F.col("upto") - F.col("n")).alias("before")))
     row = Window.partitionBy("_mix_pattern").orderBy("_mix_order")
-    cuts = (narrow.join(edge, ["_mix_pattern", "range"])
+    cuts = (narrow.join(F.broadcast(edge), ["_mix_pattern", "range"])
             .withColumn("middle", F.col("before") + F.sum("_mix_words").over(row) - F.col("_mix_words") / 2)
             .groupBy("_mix_pattern")
             .agg(F.coalesce(F.max(F.when(F.col("middle") <= F.col("part"), F.col("_mix_order"))),
@@ -162,7 +162,8 @@ def mix_sources(documents: DataFrame, members: Column, weights: tuple[float, ...
     rule = plan.join(cuts, "_mix_pattern", "left").withColumnRenamed("every", "_mix_every").drop("part")
     once_more = F.coalesce((F.col("_mix_order") <= F.col("_mix_cut")).cast("long"), F.lit(0))
     keep = [c for c in documents.columns if c not in ("words", "copies")]
-    chosen = keyed.join(rule, "_mix_pattern").select(
+    # one row per pattern, as the driver has held already, so neither texts nor a hot source move
+    chosen = keyed.join(F.broadcast(rule), "_mix_pattern").select(
         *keep, F.col("_mix_words").alias("words"),
         F.least(F.lit(passes), F.col("_mix_every") + once_more).cast("int").alias("copies"))
     return Mix(chosen, spark.createDataFrame(
