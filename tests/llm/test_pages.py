@@ -24,6 +24,38 @@ def test_article_without_its_surroundings(style):
     assert main_text(PAGES[style].format(BODY), {}) == ARTICLE
 
 
+# made-up pages whose wrappers carry names of parts beside the article
+WRAPPED = {
+    "article": "<body><div class='content-sidebar-wrap'><article>{}</article><div class=sidebar><p>other news</div></div>",
+    "main": "<body><div class=sidebar><main>{}</main></div><div class=related><article>Also read this</article></div>",
+    "words": "<body><div class='layout has-sidebar'><nav>Home</nav><div class=content>{}</div>"
+             "<div class=sidebar>" + "<p>a long note on other things" * 9 + "</div></div>",
+    "form": "<body><form id=form1 action=x><div>{}</div><div class=footer>us</div></form>",
+    "comments": "<body><div class='layout has-sidebar'><article>{}</article></div><div id=comments class=comments-area>"
+                + "<article class=comment-body><p>I liked this a lot, thank you very much" * 9 + "</div>",
+    "inner": "<body><article><div class='text with-share'>{}</div></article><div class=more-related><p>"
+             + "more to read " * 99 + "</div>",
+}
+
+
+@pytest.mark.parametrize("style", WRAPPED)
+def test_wrappers_named_like_other_parts_are_read(style):
+    assert main_text(WRAPPED[style].format(BODY), {}) == ARTICLE
+
+
+def test_header_in_an_article_holds_its_title():
+    page = f"<body><header class=site-header>Us</header><article><header class=entry-header><h1>Title</h1></header>{BODY}"
+    assert main_text(page, {}) == "Title\n\n" + ARTICLE
+
+
+@pytest.mark.parametrize("page", [
+    "<div class='main-menu'><ul><li><a href=x>Home</a><li><a href=y>About</a></ul></div>",
+    "<form id=login1><label>Name</label><input><label>Password</label><input></form>",
+    "<div class=cookie-notice>We use cookies on this site</div>"])
+def test_parts_alone_are_no_article(page):
+    assert main_text(page, {}) == ""
+
+
 def test_best_region_beats_every_other():
     choose = random.Random(3)
     for _ in range(200):

@@ -6,6 +6,7 @@ article.  One linear scan finds the contiguous region with the highest score.
 The region is then widened to the element that holds it, so that short first
 and last paragraphs are not lost.  Parts that markup names as something else
 (menus, forms, adverts, comments) are left out and score against a region.
+Layout wrappers carry such names too, so one that holds the article is read.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 #: Elements whose content is never article text.
 SKIPPED_TAGS = frozenset(
-    "head script style noscript template nav footer aside form button select textarea iframe object svg canvas "
+    "head script style noscript template nav footer aside button select textarea iframe object svg canvas "
     "dialog menu".split())
 #: Words in class, id or role that name a part beside the article.
 SKIPPED_NAMES = frozenset(
@@ -31,6 +32,8 @@ SKIPPED_NAMES = frozenset(
     "recommended footer masthead header cookie cookies consent notice notices alert popup modal overlay newsletter "
     "subscribe subscription signup login search share sharing social comment comments reply replies respond disqus "
     "complementary contentinfo dialog form pagination pager toolbar skip".split())
+#: Why an element is left out: always, by a name that says nothing else, or by a name or form that may be a wrapper.
+ALWAYS, NAMED, PERHAPS = 3, 2, 1
 #: Elements that name the article themselves; their pages serve as labelled pages.
 ARTICLE_TAGS = frozenset(("article", "main"))
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -55,33 +58,109 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|dis
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "skipped", "article", "depth")
+    __slots__ = ("tag", "parent", "skipped", "article", "depth", "own", "words", "prose")
 
     def __init__(self, tag: str, parent: "_Element | None", attributes: str = ""):
         self.tag, self.parent = tag, parent
         self.depth = parent.depth + 1 if parent else 0
         self.article = bool(parent and parent.article) or tag in ARTICLE_TAGS
+        self.words = self.prose = 0  # all words, and those outside links and labels
         # a header in the article holds its title; elsewhere it is the site's
-        own = tag in SKIPPED_TAGS or tag == "header" and not self.article
-        if attributes and not own and tag not in ("html", "body", *ARTICLE_TAGS):
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-            own = (not SKIPPED_NAMES.isdisjoint(w.lower() for w in _NAME_WORDS.findall(names))
-                   or _HIDDEN.search(attributes) is not None)
-        self.skipped = bool(parent and parent.skipped) or own
+        if tag in SKIPPED_TAGS or tag == "header" and not self.article:
+            self.own = ALWAYS
+        else:
+            self.own = PERHAPS if tag == "form" else 0
+            if attributes and tag not in ("html", "body", "main"):
+                self.own = max(self.own, self._reason(attributes))
+        self.skipped = bool(parent and parent.skipped) or self.own == ALWAYS
+
+    def _reason(self, attributes: str) -> int:
+        if self.tag != "article" and _HIDDEN.search(attributes):
+            return ALWAYS
+        if self.tag == "header":
+            return 0
+        names = {w.lower() for found in _NAMES.findall(attributes) for w in _NAME_WORDS.findall(" ".join(found))}
+        names -= {"form"} if self.tag == "form" else {"header"} if self.article else set()
+        if SKIPPED_NAMES.isdisjoint(names):
+            return 0
+        return NAMED if names <= SKIPPED_NAMES else PERHAPS
+
+
+def _settle(elements: list[_Element]) -> None:
+    """Decide which elements are left out, once all words are known; parents come first in ``elements``.
+
+    Neither a name nor a form counts against what holds ``main`` or the page's
+    one long article.  Within that article, or the page if none is named, they
+    do not count against a wrapper that holds most of the running text either.
+    """
+    for e in reversed(elements):
+        if e.parent and e.own != ALWAYS:
+            e.parent.words += e.words
+    mains, articles, inside = [], [], set()
+    for e in elements:
+        if e.tag == "main" and not e.skipped:
+            mains.append(e)
+        if e.parent in inside or e.tag == "article":
+            # comments and teasers are articles too, but their names often say so
+            if e.parent not in inside and not e.skipped and not e.own:
+                articles.append(e)
+            inside.add(e)
+        if e.tag == "article":
+            e.own = 0
+    longest = max(articles, key=lambda e: e.words, default=None)
+    if longest and 2 * longest.words > sum(e.words for e in articles):
+        mains.append(longest)
+    for e in mains:
+        while e:
+            if e.own != ALWAYS:
+                e.own = 0
+            e = e.parent
+
+    within, named = {mains[-1] if mains else elements[0]}, set()
+    for e in elements:
+        if e.parent in within:
+            within.add(e)
+        if e.own >= NAMED or e.parent in named:
+            named.add(e)
+    most = sum(e.prose for e in within - named) / 2
+    for e in reversed(elements):
+        if e.own == PERHAPS and e in within and e.prose > most:
+            e.own = 0
+        if e.parent and not e.own:
+            e.parent.prose += e.prose
+    for e in elements:
+        e.skipped = bool(e.own or e.parent and e.parent.skipped)
 
 
 def read_page(page: str) -> list[tuple[_Element, str, int, list[str]]]:
     """Blocks of text in page order: (element, text, words, tags read since the last block)."""
     here = _Element("", None)
-    blocks, parts, tags, at = [], [], [], 0
+    elements, blocks, parts, tags, at = [here], [], [], [], 0
+    link, linked = None, 0  # where in parts the open link or label begins, and such words of this block
+
+    def end_link(more: int | None = None) -> None:
+        nonlocal link, linked
+        if link is not None:
+            linked += len("".join(parts[link:]).split())
+        link = more
 
     def end_block() -> None:
-        nonlocal tags
+        nonlocal tags, linked
+        end_link(None if link is None else 0)
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            blocks.append((here, text, text.count(" ") + 1, tags))
+            words = text.count(" ") + 1
+            blocks.append((here, text, words, tags))
+            here.words += words
+            here.prose += max(words - linked, 0)
             tags = []
+        linked = 0
+
+    def enter(element: _Element) -> None:
+        nonlocal here
+        here = element
+        elements.append(element)
 
     def close(element: _Element) -> None:
         nonlocal here
@@ -96,14 +175,17 @@ def read_page(page: str) -> list[tuple[_Element, str, int, list[str]]]:
         tag = token[3].lower()
         if tag in INLINE_TAGS:
             # an inline part that is an advert or a hidden note is its own element
+            if tag == "a" or tag == "label":
+                opens = not token[2] and (tag == "label" or "href" in token[4].lower())
+                end_link(len(parts) if opens else None)
             if tag == "br":
                 parts.append(" ")
-            elif token[2] or not token[4] or not _Element(tag, here, token[4]).skipped or here.skipped:
+            elif token[2] or not token[4] or here.skipped or not (inner := _Element(tag, here, token[4])).own:
                 if token[2] and here.tag == tag:
                     close(here)
             else:
                 end_block()
-                here = _Element(tag, here, token[4])
+                enter(inner)
             tags.append(tag)
             continue
         end_block()
@@ -118,9 +200,10 @@ def read_page(page: str) -> list[tuple[_Element, str, int, list[str]]]:
         if here.tag == "p" or here.tag in CLOSES.get(tag, ()):
             here = here.parent
         if tag not in VOID_TAGS and not token[4].endswith("/"):
-            here = _Element(tag, here, token[4])
+            enter(_Element(tag, here, token[4]))
     parts.append(page[at:])
     end_block()
+    _settle(elements)
     return blocks
 
 
