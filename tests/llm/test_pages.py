@@ -56,6 +56,12 @@ def test_parts_alone_are_no_article(page):
     assert main_text(page, {}) == ""
 
 
+@pytest.mark.parametrize("icon", ["<svg class=i />", "<svg data-a='x>y' viewBox='0 0 1 1'/>", "<svg><path d='M0'/><title>i</title></svg>"])
+@pytest.mark.parametrize("rest", ["", "<svg><text>no</text></svg>"])
+def test_text_after_an_icon_stays(icon, rest):
+    assert main_text(f"<article><p>One {icon}two</p><p>three</p>{rest}</article>", {}) == "One two\n\nthree"
+
+
 def test_best_region_beats_every_other():
     choose = random.Random(3)
     for _ in range(200):
