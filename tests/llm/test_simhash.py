@@ -4,6 +4,7 @@ import numpy as np
 import xxhash
 
 from viewrec.llm.components import components
+from tests.llm.conftest import prose
 from viewrec.llm.simhash import fingerprint, keep_one_of_each, near_duplicates, near_fingerprints, segments
 
 
@@ -84,5 +85,13 @@ def test_one_of_each_group_stays(odd_documents):
     assert kept.where("doc_id is null").count() == 2
 
 
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rows = [(1, prose(1, 60)), (5, prose(1, 60)), (5, prose(2, 60)), (6, prose(3, 60)), (6, prose(4, 60)),
+            (7, prose(4, 60)), (8, prose(5, 60)), (8, prose(5, 60)), (8, prose(5, 60).upper())]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["text"].lower()) for r in kept) == sorted(
+        [(1, prose(1, 60)), (5, prose(2, 60)), (6, prose(3, 60)), (6, prose(4, 60)), (8, prose(5, 60))])
+
+
 def test_fingerprint_ignores_case_and_spacing():
     assert fingerprint(b"A b\tC  d e", 4) == fingerprint(b"a B c D E", 4) == slow_fingerprint("a b c d e")

@@ -49,7 +49,7 @@ def _fingerprints(shingle: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             marks = np.array([fingerprint(utf8(t), shingle) for t in batch["text"]], np.uint64)
-            yield batch[["doc_id"]].assign(mark=marks.view(np.int64))
+            yield batch.drop(columns="text").assign(mark=marks.view(np.int64))
     return run
 
 
@@ -173,24 +173,34 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
     linked like any other.  Repeated rows stay.  A group in which no row has
     an id has no ``component_id``.  Other columns are ignored.
     """
-    id_type = documents.schema["doc_id"].dataType.simpleString()
-    marked = materialize(documents.select("doc_id", "text").mapInPandas(
-        _fingerprints(shingle), f"doc_id {id_type}, mark long"), "marks")
+    return _grouped(documents.select("doc_id", "text"), shingle, distance).select("doc_id", "mark", "component_id")
+
+
+def _grouped(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """All columns but ``text``, with ``mark``, ``component_id`` and ``root``, which tells groups apart."""
+    types = {f.name: f.dataType.simpleString() for f in documents.schema if f.name != "text"}
+    marked = materialize(documents.mapInPandas(
+        _fingerprints(shingle), ", ".join(f"{n} {t}" for n, t in types.items()) + ", mark long"), "marks")
     marks = marked.groupBy("mark").agg(F.min("doc_id").alias("first"))
     groups = components(near_fingerprints(marks.select("mark"), distance))
     rooted = marks.join(groups, marks["mark"] == groups["node"], "left").select(
         "mark", "first", F.coalesce("root", "mark").alias("root"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (marked.join(rooted.select("mark", "root").join(firsts, "root"), "mark")
-            .select("doc_id", "mark", "component_id"))
+    return marked.join(rooted.select("mark", "root").join(firsts, "root"), "mark")
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """The documents with only the smallest ``doc_id`` of each near-duplicate group.
 
-    All columns stay.  Of rows that repeat an id one stays.  Rows without an
-    id cannot be told apart from the rest of their group, so they all stay.
+    All columns stay.  Of a group's rows that repeat this id one stays.  Rows
+    that share an id but not a group are judged apart, so no text is lost to
+    another's id.  Rows without an id cannot be told apart from the rest of
+    their group, so they all stay.
     """
-    copies = near_duplicates(documents, shingle, distance).where("doc_id <> component_id").select("doc_id").distinct()
-    named = documents.where("doc_id is not null").join(copies, "doc_id", "left_anti").select(*documents.columns)
-    return named.dropDuplicates(["doc_id"]).unionByName(documents.where("doc_id is null"))
+    text_key = F.xxhash64("text").alias("_text_key")
+    firsts = (_grouped(documents.select("doc_id", "text", text_key), shingle, distance)
+              .where("doc_id = component_id").groupBy("root", "doc_id").agg(F.min("_text_key").alias("_text_key")))
+    named = documents.where("doc_id is not null").select("*", text_key).join(
+        firsts.select("doc_id", "_text_key"), ["doc_id", "_text_key"], "left_semi")
+    return (named.dropDuplicates(["doc_id", "_text_key"]).select(*documents.columns)
+            .unionByName(documents.where("doc_id is null")))
