@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrec.llm.boilerplate import drop_spread_lines
@@ -12,6 +12,8 @@ from viewrec.llm.mixing import mix_sources
 from viewrec.llm.neighbours import nearest_neighbours
 from viewrec.llm.packing import pack_documents
 from viewrec.llm.pages import extract_main_text
+from viewrec.llm.periodic import collapse_runs
+from viewrec.llm.personal import find_personal_data
 from viewrec.llm.quality import fit_grades, grade_documents, ratings_from_labels
 from viewrec.llm.repeats import find_repeats
 from viewrec.llm.search import search
@@ -105,3 +107,31 @@ def run_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches of every fiftieth document's whole text among all documents."""
     documents = _table(spark, data_dir, "documents")
     return search(documents, documents.where("doc_id % 50 = 0").withColumnRenamed("doc_id", "query_id"), count=10)
+
+
+def run_find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts per kind, all spans, and a digest of the certain ones."""
+    certain = ("email", "ip", "card", "phone")
+    found = find_personal_data(_table(spark, data_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in certain],
+        F.sha2(joined(of(*certain)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def collapsed_digests(documents: DataFrame) -> DataFrame:
+    """Periodic stretches of every document: their number, the one of most turns, and digests of all and of the rest."""
+    run = "struct<start:long,length:long,period:long>"
+    most = F.reduce("runs", F.lit(None).cast(run), lambda best, r: F.when(
+        best.isNull() | (r["length"] * best["period"] > best["length"] * r["period"]), r).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return collapse_runs(documents).withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
