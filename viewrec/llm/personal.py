@@ -85,7 +85,7 @@ class Kind(NamedTuple):
 
 #: In order of precedence.  The last two look like many other numbers, so they need a supporting word.
 KINDS = {
-    "email": Kind(_emails, 0.75, r"e-?mail|contact|correo|courriel|kontakt"),
+    "email": Kind(_emails, 0.75, r"(?:e-?)?mail|contact|correo|courriel|kontakt"),
     "ip": Kind(_matches(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
                         lambda s: all(len(part.lstrip("0")) < 4 and int(part.lstrip("0") or 0) < 256
                                       for part in s.split("."))), 0.5, r"ip|address|host|server|login"),
