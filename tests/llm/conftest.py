@@ -21,8 +21,16 @@ def odd_documents(spark):
         (13, "é ü 中文 🙂 " * 40, "c"), (14, None, None), (15, prose(1, 49), "a"),
         (16, prose(1, 50), "a"), (16, prose(1, 50), "a"), (None, prose(6, 70), "a"), (None, "no id", "b"),
     ]
-    names = "doc_id long, text string, source string, n_chars long, rank int, size string, words string, k int, h int"
-    return spark.createDataFrame([(*r, None, 1, "x", "y", 2, 3) for r in rows], names)
+    # columns named like what operators may use inside
+    names = "_id long, Words string, _grade int, _text string, copies int, row int, doc_id long, text string, source string, n_chars long, rank int, size string, k int, h int"
+    return spark.createDataFrame([(7, "y", 4, "t", 5, 6, *r, None, 1, "x", 2, 3) for r in rows], names)
+
+
+@pytest.fixture(scope="session")
+def large_ids(spark):
+    """Made-up texts whose ids lose digits as floating-point numbers, in one batch with a missing id."""
+    rows = [(2**60 + 1, prose(30, 70), "a"), (None, prose(31, 70), "a"), (2**60 + 3, prose(32, 70), "b")]
+    return spark.createDataFrame(rows, "doc_id long, text string, source string").coalesce(1)
 
 
 @pytest.fixture(scope="session")

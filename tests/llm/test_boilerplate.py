@@ -1,3 +1,4 @@
+import time
 from collections import defaultdict
 
 from viewrec.llm.boilerplate import drop_spread_lines, spread_lines
@@ -35,6 +36,14 @@ def test_odd_rows(odd_documents, no_documents):
     assert drop_spread_lines(no_documents).collect() == []
 
 
+def test_long_texts_take_linear_time(spark):
+    text = "\n".join(f"line {i}" for i in range(100_000))
+    documents = spark.createDataFrame([(i, text, f"site{i}") for i in range(2)], "doc_id long, text string, source string")
+    began = time.time()
+    assert [r["text"] for r in drop_spread_lines(documents, 2).collect()] == ["", ""]
+    assert time.time() - began < 30
+
+
 def test_no_python_in_the_plan(odd_documents):
     plan = spread_lines(odd_documents, 2)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Pandas" not in plan

@@ -44,7 +44,7 @@ def test_overlapping_sources(spark):
 def test_odd_rows(odd_documents, no_documents):
     mixed = mix_sources(odd_documents, F.array("source")).documents
     got = mixed.collect()
-    assert len(got) == odd_documents.count() and set(odd_documents.columns) <= set(mixed.columns)
+    assert len(got) == odd_documents.count() and {c.lower() for c in odd_documents.columns} <= set(mixed.columns)
     assert all(r["words"] == len(re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")) for r in got)
     assert all(0 <= r["copies"] <= 2 for r in got)
     assert mix_sources(no_documents, F.array("source")).documents.collect() == []

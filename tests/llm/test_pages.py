@@ -1,5 +1,6 @@
 import itertools
 import random
+import time
 
 import pytest
 
@@ -62,6 +63,25 @@ def test_text_after_an_icon_stays(icon, rest):
     assert main_text(f"<article><p>One {icon}two</p><p>three</p>{rest}</article>", {}) == "One two\n\nthree"
 
 
+@pytest.mark.parametrize("tag", ["svg-icon", "title-bar", "script-note"])
+def test_text_after_a_custom_element_stays(tag):
+    assert main_text(f"<article><p>One</p><{tag}>two</{tag}><p>three</p></article>", {}) == "One\n\ntwo\n\nthree"
+
+
+@pytest.mark.parametrize("name", ["user-comments", "reader-comments", "comments-area", "comment-list"])
+def test_long_comments_in_an_article_go(name):
+    comments = "<p>I liked this a lot, thank you very much</p>" * 30
+    assert main_text(f"<article>{BODY}<div class='{name}'>{comments}</div></article>", {}) == ARTICLE
+
+
+def test_tags_that_never_close_take_linear_time():
+    began = time.time()
+    for part in ("<a ", "<script ", "<svg ", "<!x ", "<p class=x "):
+        main_text(part * 100_000, {})
+    assert time.time() - began < 30
+    assert main_text("<article><p class=x <b>bold</b> text</article>", {}) == "bold text"
+
+
 def test_best_region_beats_every_other():
     choose = random.Random(3)
     for _ in range(200):

@@ -20,12 +20,11 @@ SKETCH_BITS, ERROR_BAND = 8, 0.25
 def spread_lines(documents: DataFrame, sites: int) -> DataFrame:
     """Hashes ``line`` of the lines that at least ``sites`` distinct sources hold."""
     lines = documents.select("source", F.explode(_line_hashes()).alias("line")).where("line is not null")
-    pairs = lines.groupBy("line", "source").agg(F.lit(1).alias("one"))
-    estimated = pairs.groupBy("line").agg(
+    estimated = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("source"), SKETCH_BITS)).alias("spread"))
     likely = materialize(estimated.where(F.col("spread") >= sites * (1 - ERROR_BAND)), "spread")
-    near = likely.where(F.col("spread") < sites * (1 + ERROR_BAND))
-    exact = (pairs.join(near, "line").groupBy("line").agg(F.count("*").alias("n"))
+    near = likely.where(F.col("spread") < sites * (1 + ERROR_BAND)).select("line")
+    exact = (lines.join(near, "line").distinct().groupBy("line").agg(F.count("*").alias("n"))
              .where(F.col("n") >= sites).select("line"))
     return likely.where(F.col("spread") >= sites * (1 + ERROR_BAND)).select("line").union(exact)
 
@@ -47,15 +46,18 @@ def drop_spread_lines(documents: DataFrame, sites: int = 10) -> DataFrame:
     missing text stays missing, and a document that holds nothing else ends up
     empty.  A missing source counts as one site.
     """
-    rows = documents.drop("n_lines_removed").select(
-        "*", F.coalesce(F.col("doc_id"), F.lit(0)).alias("_id"), F.xxhash64("text").alias("_row"))
-    hit = (rows.select("_id", "_row", F.posexplode(_line_hashes()).alias("at", "line"))
-           .join(spread_lines(documents, sites), "line")
-           .groupBy("_id", "_row").agg(F.collect_set("at").alias("_gone")))
-    kept = F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("_gone", at))
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    changed = {"n_chars": F.length("_text").cast("long")} if "n_chars" in documents.columns else {}
-    return (rows.join(hit, ["_id", "_row"], "left").withColumn("_text", text)
-            .withColumns({**changed, "text": F.col("_text"),
-                          "n_lines_removed": F.coalesce(F.array_size("_gone"), F.lit(0)).cast("long")})
-            .drop("_id", "_row", "_gone", "_text"))
+    key = ["id", "text_key"]
+    rows = documents.select(F.coalesce(F.col("doc_id"), F.lit(0)).alias("id"), F.xxhash64("text").alias("text_key"),
+                            "text", F.struct("*").alias("row"))
+    lines = rows.select(*key, F.posexplode(_line_hashes()).alias("at", "line"))
+    shared = spread_lines(documents, sites).withColumn("gone", F.lit(True))
+    # one flag per line, in order, so that each line is looked up in constant time
+    flags = (lines.join(shared, "line", "left").groupBy(*key)
+             .agg(F.array_sort(F.collect_set(F.struct("at", "gone"))).alias("flags"))
+             .withColumn("n_gone", F.size(F.filter("flags", lambda line: line["gone"])).cast("long")).where("n_gone > 0"))
+    kept = F.filter(F.split("text", "\n"), lambda line, at: F.get("flags", at)["gone"].isNull())
+    found = rows.join(flags, key, "left").select("row", "n_gone", F.when(
+        F.col("n_gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"))
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return found.select(*[own.get(c, F.col("row")[c]).alias(c) for c in documents.columns if c != "n_lines_removed"],
+                        F.coalesce("n_gone", F.lit(0)).alias("n_lines_removed"))

@@ -161,7 +161,7 @@ def mix_sources(documents: DataFrame, members: Column, weights: tuple[float, ...
                             F.min("_mix_order") - 1).alias("_mix_cut")))
     rule = plan.join(cuts, "_mix_pattern", "left").withColumnRenamed("every", "_mix_every").drop("part")
     once_more = F.coalesce((F.col("_mix_order") <= F.col("_mix_cut")).cast("long"), F.lit(0))
-    keep = [c for c in documents.columns if c not in ("words", "copies")]
+    keep = [c for c in documents.columns if c.lower() not in ("words", "copies")]
     # one row per pattern, as the driver has held already, so neither texts nor a hot source move
     chosen = keyed.join(F.broadcast(rule), "_mix_pattern").select(
         *keep, F.col("_mix_words").alias("words"),

@@ -14,6 +14,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from viewrec.llm.text import utf8
 DIMENSIONS, CURVE_BITS = 4, 12
 #: Buckets of hashed character triples.
 TRIPLE_BUCKETS = 4096
+#: Special token of the vocabulary, which texts may hold.
+END_OF_TEXT = "<|endoftext|>"
 #: How byte-level BPE splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -66,10 +69,10 @@ def _place(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def load_encoding(rank_file: str) -> tiktoken.Encoding:
-    """Byte-level BPE from a file of token ranks; names of special tokens in a text are ordinary text."""
+    """Byte-level BPE from a file of token ranks; the end-of-text marker in a text is the id after the last rank."""
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("packing", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
 
 def pack_documents(documents: DataFrame, rank_file: str, length: int = 2048, end_id: int = 1) -> DataFrame:
@@ -85,24 +88,29 @@ def pack_documents(documents: DataFrame, rank_file: str, length: int = 2048, end
     are packed each.  Very long texts span several sequences.  Sequence ids are
     unique but not dense, and depend on how the curve was split over tasks.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, end = load_encoding(rank_file), np.array([end_id], "<u4").tobytes()
         sequence, filled = TaskContext.get().partitionId() << 40, 0
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoding.encode_to_numpy(text or "", disallowed_special=()).astype("<u4").tobytes() + end
+            for row, text in enumerate(batch["text"].to_pylist()):
+                ids = encoding.encode_to_numpy(text or "", allowed_special="all").astype("<u4").tobytes() + end
                 total, start = len(ids) // 4, 0
                 while start < total:
                     size = min(total - start, length - filled)
-                    rows.append((doc_id, start, ids[4 * start:4 * (start + size)], total, sequence, filled))
+                    rows.append((row, start, ids[4 * start:4 * (start + size)], total, sequence, filled))
                     start, filled = start + size, filled + size
                     if filled == length:
                         sequence, filled = sequence + 1, 0
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
+            row, *pieces = zip(*rows) if rows else [()] * 6
+            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+            # ids stay in Arrow, where a missing one does not touch the others
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(pa.array(row, pa.int64())), *map(pa.array, pieces, kinds)],
+                ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"])
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     place = F.pandas_udf(_place, "long")
     ordered = documents.select("doc_id", "text", place("text").alias("place")).repartitionByRange("place", "doc_id")
-    return ordered.sortWithinPartitions("place", "doc_id").select("doc_id", "text").mapInPandas(
+    return ordered.sortWithinPartitions("place", "doc_id").select("doc_id", "text").mapInArrow(
         run, f"doc_id {id_type}, start long, ids binary, doc_tokens long, sequence_id long, offset long")

@@ -32,6 +32,9 @@ SKIPPED_NAMES = frozenset(
     "recommended footer masthead header cookie cookies consent notice notices alert popup modal overlay newsletter "
     "subscribe subscription signup login search share sharing social comment comments reply replies respond disqus "
     "complementary contentinfo dialog form pagination pager toolbar skip".split())
+#: Names of reader comments, and words that such names are combined with.
+COMMENT_NAMES = frozenset("comment comments reply replies respond disqus".split())
+PART_NAMES = frozenset("area block body box container item list reader readers section thread user users wrap wrapper".split())
 #: Why an element is left out: always, by a name that says nothing else, or by a name or form that may be a wrapper.
 ALWAYS, NAMED, PERHAPS = 3, 2, 1
 #: Elements that name the article themselves; their pages serve as labelled pages.
@@ -50,8 +53,9 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th
 DEFAULT_WORD, DEFAULT_TAG = 1.0, -1.0
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>|<(script|style|template|noscript|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    r"|<(script|style|template|noscript|textarea|title|svg|iframe)(?=[\s/>])[^<>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|(?=<)|\Z)", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.I)
@@ -83,7 +87,8 @@ class _Element:
         names -= {"form"} if self.tag == "form" else {"header"} if self.article else set()
         if SKIPPED_NAMES.isdisjoint(names):
             return 0
-        return NAMED if names <= SKIPPED_NAMES else PERHAPS
+        comments = not COMMENT_NAMES.isdisjoint(names)
+        return NAMED if names <= (SKIPPED_NAMES | PART_NAMES if comments else SKIPPED_NAMES) else PERHAPS
 
 
 def _settle(elements: list[_Element]) -> None:
@@ -292,11 +297,9 @@ def extract_main_text(pages: DataFrame, weights: dict[str, float] | None = None)
     """
     learned = fit_weights(pages) if weights is None else weights
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch[["page_id", "url"]].assign(
-                text=pd.Series([main_text(p, learned) for p in batch["html"]], batch.index, object))
+    @F.pandas_udf("string")
+    def read(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in pages:
+            yield pd.Series([main_text(page, learned) for page in part], dtype=object)
 
-    types = {f.name: f.dataType.simpleString() for f in pages.schema}
-    return pages.select("page_id", "url", "html").mapInPandas(
-        run, f"page_id {types['page_id']}, url {types['url']}, text string")
+    return pages.select("page_id", "url", read("html").alias("text"))

@@ -25,8 +25,8 @@ from viewrec.llm.text import WordHasher, utf8
 WEIGHT_BITS = 20
 #: Bytes of a word part.
 PART_BYTES = 6
-#: Standard errors by which a bucket's log odds must differ between grades to count.
-LEAST_ASSOCIATION = 2.5
+#: Standard errors by which a bucket must be tied to a grade to count.
+LEAST_ASSOCIATION = 2.9
 _BASE = np.uint32(0x9E3779B1)
 
 
@@ -67,20 +67,23 @@ class GradeModel:
 def _associations(buckets: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
     """How clearly each bucket tells lower from higher grades, at the threshold where it does so best.
 
-    This is the difference of its log odds in standard errors, less :data:`LEAST_ASSOCIATION`, or 0.
+    This is the root of the likelihood ratio against independence, which also
+    holds for buckets seen a few times only, less :data:`LEAST_ASSOCIATION`, or 0.
     """
+    def weighed(counts):
+        return counts * np.log(np.maximum(counts, 1))
+
     held = np.zeros((int(grades.max()) + 1, 1 << WEIGHT_BITS))
     for grade, own in zip(grades, buckets):
         held[grade, own] += 1
-    rows, best = np.bincount(grades), np.zeros(1 << WEIGHT_BITS)
+    rows, having, best = np.bincount(grades), held.sum(axis=0), np.zeros(1 << WEIGHT_BITS)
+    n = len(grades)
     for cut in range(1, len(held)):
-        odds, variance = 0, 0
-        for sign, part in ((1, slice(cut, None)), (-1, slice(cut))):
-            having = held[part].sum(axis=0) + 0.5
-            lacking = rows[part].sum() + 1 - having
-            odds, variance = odds + sign * np.log(having / lacking), variance + 1 / having + 1 / lacking
-        best = np.maximum(best, np.abs(odds) / np.sqrt(variance))
-    return np.maximum(best - LEAST_ASSOCIATION, 0)
+        below, low = rows[:cut].sum(), held[:cut].sum(axis=0)
+        cells = weighed(low) + weighed(below - low) + weighed(having - low) + weighed(n - below - having + low)
+        margins = weighed(having) + weighed(n - having) + weighed(below) + weighed(n - below) - weighed(n)
+        best = np.maximum(best, cells - margins)
+    return np.maximum(np.sqrt(2 * best) - LEAST_ASSOCIATION, 0)
 
 
 def _fit(buckets: list[np.ndarray], grades: np.ndarray, steps: int, batch: int, rate: float) -> GradeModel:
@@ -126,7 +129,7 @@ def _hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_grades(documents: DataFrame, ratings: DataFrame, most_rows: int = 8000, steps: int = 1500,
-               batch: int = 64, rate: float = 0.01) -> GradeModel | None:
+               batch: int = 64, rate: float = 0.03) -> GradeModel | None:
     """Fit the grade model on documents rated in ``ratings`` (``doc_id``, ``grade`` from 0).
 
     At most ``most_rows`` rated documents are used, chosen by a hash of their
@@ -165,8 +168,7 @@ def grade_documents(documents: DataFrame, model: GradeModel | None, wanted: int)
             above = 1 - fitted.at_most(fitted.scores(part))
             yield pd.DataFrame({"expected_grade": above.sum(axis=1), "tail_probability": above[:, wanted - 1]})
 
-    return (kept.withColumn("_grade", grade("text"))
-            .withColumns({c: F.col(f"_grade.{c}") for c in ("expected_grade", "tail_probability")}).drop("_grade"))
+    return kept.select(F.struct("*").alias("row"), grade("text").alias("grade")).select("row.*", "grade.*")
 
 
 def ratings_from_labels(labels: DataFrame) -> DataFrame:

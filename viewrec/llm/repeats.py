@@ -57,11 +57,11 @@ def _grown(flags: np.ndarray, width: int) -> np.ndarray:
 
 
 def _profile(window: int, block: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         hasher = WordHasher()
-        for batch in batches:
+        for part in texts:
             counts, digests, anchors = [], [], []
-            for text in batch["text"]:
+            for text in part:
                 raw = utf8(text)
                 words = raw.split()
                 counts.append(len(words))
@@ -69,7 +69,7 @@ def _profile(window: int, block: int):
                 low = (np.unique(_sliding_min(hasher.windows(hasher.words(raw), block), window - block + 1))
                        if len(words) >= window else np.empty(0, np.uint64))
                 anchors.append(low.view(np.int64))
-            yield batch.drop(columns="text").assign(n_words=counts, digest=digests, anchors=anchors)
+            yield pd.DataFrame({"n_words": counts, "digest": digests, "anchors": anchors})
     return run
 
 
@@ -142,11 +142,10 @@ def find_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     block = window // 2
     source = documents.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("k"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("part"), "text")
-    id_type = source.schema["doc_id"].dataType.simpleString()
-    profile = materialize(source.mapInPandas(
-        _profile(window, block),
-        f"doc_id {id_type}, k long, part long, n_words long, digest string, anchors array<long>"), "profile")
+        F.xxhash64(F.coalesce("text", F.lit(""))).alias("part"), "text")
+    read = F.pandas_udf(_profile(window, block), "n_words long, digest string, anchors array<long>")
+    profile = materialize(source.select("doc_id", *_KEY, read("text").alias("read")).select(
+        "doc_id", *_KEY, "read.*"), "profile")
 
     # a copy of a whole earlier document needs no search
     firsts = profile.groupBy("digest").agg(F.min("k").alias("first"))
@@ -160,7 +159,9 @@ def find_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     passages = (texts.select(*_KEY, "text").join(hits, _KEY)
                 .mapInPandas(_passages(window, block), "h long, k long, part long, at int"))
     passages = materialize(passages, "passages")
-    first = passages.groupBy("h").agg(F.min("k").alias("lo"), F.max("k").alias("hi")).where("lo < hi")
+    # stored, so that the join shuffles anew and Spark can split a passage that very many documents share
+    first = materialize(
+        passages.groupBy("h").agg(F.min("k").alias("lo"), F.max("k").alias("hi")).where("lo < hi"), "first")
     later = (passages.join(first, "h").where(F.col("k") > F.col("lo"))
              .groupBy(*_KEY).agg(F.collect_list("at").alias("starts")))
     cut = texts.select(*_KEY, "text").join(later, _KEY).mapInPandas(

@@ -46,10 +46,9 @@ def fingerprint(raw: bytes, shingle: int) -> int:
 
 
 def _fingerprints(shingle: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            marks = np.array([fingerprint(utf8(t), shingle) for t in batch["text"]], np.uint64)
-            yield batch.drop(columns="text").assign(mark=marks.view(np.int64))
+    def run(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for part in texts:
+            yield pd.Series(np.array([fingerprint(utf8(t), shingle) for t in part], np.uint64).view(np.int64))
     return run
 
 
@@ -178,9 +177,8 @@ def near_duplicates(documents: DataFrame, shingle: int = 4, distance: int = 4) -
 
 def _grouped(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
     """All columns but ``text``, with ``mark``, ``component_id`` and ``root``, which tells groups apart."""
-    types = {f.name: f.dataType.simpleString() for f in documents.schema if f.name != "text"}
-    marked = materialize(documents.mapInPandas(
-        _fingerprints(shingle), ", ".join(f"{n} {t}" for n, t in types.items()) + ", mark long"), "marks")
+    mark = F.pandas_udf(_fingerprints(shingle), "long")
+    marked = materialize(documents.withColumn("mark", mark("text")).drop("text"), "marks")
     marks = marked.groupBy("mark").agg(F.min("doc_id").alias("first"))
     groups = components(near_fingerprints(marks.select("mark"), distance))
     rooted = marks.join(groups, marks["mark"] == groups["node"], "left").select(
@@ -197,10 +195,10 @@ def keep_one_of_each(documents: DataFrame, shingle: int = 4, distance: int = 4)
     another's id.  Rows without an id cannot be told apart from the rest of
     their group, so they all stay.
     """
-    text_key = F.xxhash64("text").alias("_text_key")
-    firsts = (_grouped(documents.select("doc_id", "text", text_key), shingle, distance)
-              .where("doc_id = component_id").groupBy("root", "doc_id").agg(F.min("_text_key").alias("_text_key")))
-    named = documents.where("doc_id is not null").select("*", text_key).join(
-        firsts.select("doc_id", "_text_key"), ["doc_id", "_text_key"], "left_semi")
-    return (named.dropDuplicates(["doc_id", "_text_key"]).select(*documents.columns)
-            .unionByName(documents.where("doc_id is null")))
+    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"))
+    firsts = (_grouped(documents.select("doc_id", "text", F.xxhash64("text").alias("text_key")), shingle, distance)
+              .where("doc_id = component_id").groupBy("root", "doc_id").agg(F.min("text_key").alias("text_key")))
+    named = keyed.where("doc_id is not null").join(
+        firsts.select("doc_id", "text_key"), ["doc_id", "text_key"], "left_semi")
+    return (named.dropDuplicates(["doc_id", "text_key"]).union(keyed.where("doc_id is null").select(*named.columns))
+            .select("row.*"))
