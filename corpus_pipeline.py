@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes what the one before kept.  :func:`run` writes each result to
+Every stage takes what the one before kept, with all its columns.  Missing and
+empty texts, repeated rows and empty tables pass each stage as its operator
+says; extra columns are handed on unchanged.  :func:`run` writes each result to
 the shared folder before the next stage reads it, so a failure repeats one
 stage only.
 """
@@ -20,12 +22,14 @@ from viewrec.workspace import materialize, table_path
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the grade model finds toxic or of low quality."""
-    return good_documents(docs, spark.read.parquet(table_path(sf_dir, "labels"))).select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return good_documents(rows, spark.read.parquet(table_path(sf_dir, "labels"))).select("row.*")
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop lines that many sources share."""
-    return drop_spread_lines(docs).select(*docs.columns)
+    cleaned = drop_spread_lines(docs)
+    return cleaned if "n_lines_removed" in docs.columns else cleaned.drop("n_lines_removed")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +39,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def weigh_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as the source weights ask for; one taken twice is two rows."""
-    mixed = mix_sources(docs, F.array("source")).documents
-    return mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))
+    mixed = mix_sources(rows, F.array("source")).documents
+    return mixed.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
