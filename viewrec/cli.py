@@ -18,12 +18,13 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrec.plans import (
-    approx, audit, evaluation, events, extracts, incremental, interactions, journeys, model, people, reports, serving,
+    approx, audience, audit, evaluation, events, extracts, incremental, interactions, journeys, model, people, reports,
+    serving, traffic,
 )
 from viewrec.streaming import jobs as streaming_jobs
 
 _MODULES = (extracts, events, reports, journeys, approx, audit, people, interactions, model, serving, evaluation,
-            incremental, streaming_jobs)
+            incremental, audience, traffic, streaming_jobs)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -143,14 +143,23 @@ def expand_copies(df: DataFrame, start_col: str, count_col: str, id_col: str) ->
 def number_rows(df: DataFrame, id_col: str) -> DataFrame:
     """Add ``id_col``: a distinct id per row, 0 to rows-1, independent of partitioning.
 
-    Rows are numbered in the order of all their columns.  Identical rows
-    are first collapsed to one row with a count, so a value repeated a
-    third of the table is one row while ranks are computed; its ids are
-    then generated by :func:`expand_copies`.
+    Rows that occur once come first, in the order of all their columns, and
+    need no Python.  Identical rows follow, also in order.  They are
+    collapsed to one row with a count, so a value repeated a third of the table
+    is one row while ranks are computed; its ids are then generated by
+    :func:`expand_copies`.
     """
     cols = df.columns
-    starts = number_in_order(collapse_copies(df), cols, "_vr_start", weight_col="_vr_n")
-    return expand_copies(starts, "_vr_start", "_vr_n", id_col)
+    collapsed = collapse_copies(df).persist()
+    once = number_in_order(collapsed.where("_vr_n = 1").select(*cols), cols, id_col)
+    starts = start_after(once, number_in_order(collapsed.where("_vr_n > 1"), cols, "_vr_start", weight_col="_vr_n"))
+    collapsed.unpersist()
+    return once.unionByName(expand_copies(starts, "_vr_start", "_vr_n", id_col))
+
+
+def start_after(once: DataFrame, repeated: DataFrame, start_col: str = "_vr_start") -> DataFrame:
+    """``repeated`` with ``start_col`` moved behind the rows of ``once``, whose number is a scalar subquery."""
+    return repeated.withColumn(start_col, F.col(start_col) + once.agg(F.count("*")).scalar())
 
 
 def extend_dictionary(dictionary: DataFrame, keys: DataFrame, key_cols: Sequence[str], id_col: str,

@@ -5,19 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SCALE = float(1 << 32)
+_SCALE = float(1 << 53)
 
 
 def hash_fraction(key: Column | str, seed: int) -> Column:
-    """A value in [0, 1): the first 32 bits of MD5 of ``"<seed>:<key>"``.
+    """A value in [0, 1): the upper 53 bits of XXH64 of the seed and the key.
 
     It depends only on the key and the seed, so it is the same on any
-    cluster and after a retry, and any engine with MD5 computes the same
-    value, which lets a split be checked outside Spark.
+    cluster and after a retry.  A missing key has a value as well.
     """
     key = F.col(key) if isinstance(key, str) else key
-    digest = F.md5(F.concat(F.lit(f"{int(seed)}:"), key.cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") / F.lit(_SCALE)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(int(seed)), key), 11) / F.lit(_SCALE)
 
 
 def hash_split(df: DataFrame, key: str, weights=(0.8, 0.2), seed: int = 42,

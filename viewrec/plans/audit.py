@@ -49,7 +49,7 @@ def erase_visitors(tables: dict[str, DataFrame], requests: DataFrame, out_dir: s
     rows_left``, counted in the inputs and in the written tables.
     """
     spark = requests.sparkSession
-    asked = requests.toDF("_asked").where("_asked is not null").distinct()
+    asked = requests.toDF("_asked").where("_asked is not null")
     reports = []
     for name, rows in tables.items():
         path = f"{out_dir}/{name}"

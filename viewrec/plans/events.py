@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,9 +73,12 @@ def quarantine_bad_events(events: DataFrame, out_dir: str) -> tuple[str, str]:
         "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
     checked.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
     tables = f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantine"
-    none = events.sparkSession.createDataFrame([], checked.drop("outcome").schema)
+    spark = events.sparkSession
     for table in tables:
-        none.write.mode("append").parquet(table)
+        try:
+            spark.read.parquet(table)
+        except AnalysisException:  # no row had this outcome, so there is no folder
+            spark.createDataFrame([], checked.drop("outcome").schema).write.parquet(table)
     return tables
 
 
@@ -195,8 +199,3 @@ SELECT day, count(*) AS events,
        max(delay) AS max_delay
 FROM d GROUP BY day
 """
-VISITOR_SAMPLE_SQL = """
-SELECT * FROM page_views
-WHERE distinct_id IS NOT NULL
-  AND CAST(('0x' || substr(md5('7:' || distinct_id), 1, 8)) AS BIGINT) / 4294967296.0 < 0.01
-"""

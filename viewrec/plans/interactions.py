@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from viewrec.functions.counts import parse_view_count, starts_with_flag
 from viewrec.operators.ids import (
-    attach_dense_ids, collapse_copies, expand_copies, extend_dictionary, number_rows, number_within_groups,
+    attach_dense_ids, collapse_copies, expand_copies, extend_dictionary, number_in_order, number_rows,
+    number_within_groups, start_after,
 )
 from viewrec.sources.extracts import (
     INTERACTION_COLUMNS, append_extracts, read_extract_tables, read_interaction_csv,
@@ -56,11 +57,12 @@ def assign_item_ids(interactions: DataFrame) -> DataFrame:
 def prepare_interactions(interactions: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Attach a row id, a user id per visitor and an item id per content item.
 
-    Identical lines are collapsed first.  The distinct lines (weighted by
-    their copies), the distinct visitor keys and the distinct (code, item)
-    keys are stacked and numbered in one pass, ranks restarting for each
-    kind; the three id sets are joined onto the distinct lines, and only
-    then are the lines expanded back to one row per copy.  The numbering is
+    Identical lines are collapsed first.  The lines that occur once, the
+    distinct visitor keys and the distinct (code, item) keys are stacked and
+    numbered in one pass, ranks restarting for each kind.  The few repeated
+    lines are numbered behind the others, with room for their copies.  The
+    three id sets are joined onto the distinct lines, and only then are the
+    lines expanded back to one row per copy.  The numbering is
     written to the shared folder, so the ids stay the same for every later
     use and for retried tasks; with ``checkpoint`` the prepared rows are
     written there as well.
@@ -69,18 +71,20 @@ def prepare_interactions(interactions: DataFrame, checkpoint: bool = True) -> Da
     keys = ["_k1", "_k2", "_k3", "_k4"]
     none = F.lit(None).cast("string")
     stacked = (
-        collapsed.select(F.lit(0).alias("_kind"), *[F.col(c).alias(k) for c, k in zip(INTERACTION_COLUMNS, keys)],
-                         F.col("_vr_n").alias("_w"))
+        collapsed.where("_vr_n = 1").select(
+            F.lit(0).alias("_kind"), *[F.col(c).alias(k) for c, k in zip(INTERACTION_COLUMNS, keys)])
         .unionByName(collapsed.select("_uid").distinct().select(
             F.lit(1).alias("_kind"), F.col("_uid").alias("_k1"), none.alias("_k2"), none.alias("_k3"),
-            none.alias("_k4"), F.lit(1).cast("long").alias("_w")))
+            none.alias("_k4")))
         .unionByName(collapsed.select("_type", "_nid").distinct().select(
             F.lit(2).alias("_kind"), F.col("_type").alias("_k1"), F.col("_nid").alias("_k2"), none.alias("_k3"),
-            none.alias("_k4"), F.lit(1).cast("long").alias("_w"))))
-    numbered = number_within_groups(stacked, "_kind", keys, "_id", weight_col="_w")
-    lines = numbered.where(F.col("_kind") == 0).select(
-        *[F.col(k).alias(c) for k, c in zip(keys, INTERACTION_COLUMNS)], F.col("_w").alias("_vr_n"),
+            none.alias("_k4"))))
+    numbered = number_within_groups(stacked, "_kind", keys, "_id")
+    once = numbered.where(F.col("_kind") == 0).select(
+        *[F.col(k).alias(c) for k, c in zip(keys, INTERACTION_COLUMNS)], F.lit(1).cast("long").alias("_vr_n"),
         F.col("_id").alias("_vr_start"))
+    repeated = number_in_order(collapsed.where("_vr_n > 1"), INTERACTION_COLUMNS, "_vr_start", weight_col="_vr_n")
+    lines = once.unionByName(start_after(once, repeated))
     users = numbered.where(F.col("_kind") == 1).select(F.col("_k1").alias("_u"), F.col("_id").alias("user_id"))
     items = numbered.where(F.col("_kind") == 2).select(
         F.col("_k1").alias("_t"), F.col("_k2").alias("_i"), F.col("_id").alias("nid"))
@@ -254,6 +258,9 @@ def run_extend_item_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 _BOTH = ("(SELECT _uid, _type, _nid, _views FROM extract_library "
          "UNION ALL SELECT _uid, _type, _nid, _views FROM extract_community)")
 
+# Whether a line repeats; row ids put such lines behind the others.
+_AGAIN = "count(*) OVER (PARTITION BY _uid, _type, _nid, _views) > 1 AS again"
+
 PARSE_VIEW_COUNTS_SQL = f"""
 SELECT _uid, _type, _nid, _views,
        TRY_CAST(NULLIF(regexp_extract(_views, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1), '') AS BIGINT) AS views
@@ -277,9 +284,9 @@ JOIN (SELECT _type, _nid, row_number() OVER (ORDER BY _type ASC NULLS FIRST, _ni
   ON x._type IS NOT DISTINCT FROM d._type AND x._nid IS NOT DISTINCT FROM d._nid
 """
 ASSIGN_ROW_IDS_SQL = f"""
-SELECT *, CAST(row_number() OVER (ORDER BY _uid ASC NULLS FIRST, _type ASC NULLS FIRST,
+SELECT _uid, _type, _nid, _views, CAST(row_number() OVER (ORDER BY again, _uid ASC NULLS FIRST, _type ASC NULLS FIRST,
                                   _nid ASC NULLS FIRST, _views ASC NULLS FIRST) - 1 AS BIGINT) AS id
-FROM {_BOTH} x
+FROM (SELECT *, {_AGAIN} FROM {_BOTH} x) y
 """
 EXTEND_VISITOR_DICTIONARY_SQL = f"""
 WITH new_keys AS (
@@ -301,13 +308,13 @@ SELECT CAST((SELECT max(nid) FROM item_ids) + row_number() OVER (ORDER BY _type,
 """
 
 # Ids as ranks in key order (NULL first), over a table of extract lines ``x``.
-RANKED_IDS_SQL = """
+RANKED_IDS_SQL = f"""
 u AS (SELECT _uid, row_number() OVER (ORDER BY _uid ASC NULLS FIRST) - 1 AS user_id
       FROM (SELECT DISTINCT _uid FROM x) d),
 i AS (SELECT _type, _nid, row_number() OVER (ORDER BY _type ASC NULLS FIRST, _nid ASC NULLS FIRST) - 1 AS nid
       FROM (SELECT DISTINCT _type, _nid FROM x) d),
-r AS (SELECT *, row_number() OVER (ORDER BY _uid ASC NULLS FIRST, _type ASC NULLS FIRST,
-                                   _nid ASC NULLS FIRST, _views ASC NULLS FIRST) - 1 AS id FROM x),
+r AS (SELECT *, row_number() OVER (ORDER BY again, _uid ASC NULLS FIRST, _type ASC NULLS FIRST,
+                                   _nid ASC NULLS FIRST, _views ASC NULLS FIRST) - 1 AS id FROM (SELECT *, {_AGAIN} FROM x) y),
 p AS (SELECT r._uid, r._type, r._nid, r._views, CAST(r.id AS BIGINT) AS id, CAST(u.user_id AS BIGINT) AS user_id,
              CAST(i.nid AS BIGINT) AS nid
       FROM r JOIN u ON r._uid IS NOT DISTINCT FROM u._uid
@@ -323,7 +330,7 @@ WHERE _nid IS NOT NULL
 """
 PREPARE_INTERACTIONS_PER_ROW_SQL = f"""
 SELECT *, id AS user_id, id AS nid FROM (
-  SELECT *, CAST(row_number() OVER (ORDER BY _uid ASC NULLS FIRST, _type ASC NULLS FIRST,
+  SELECT _uid, _type, _nid, _views, CAST(row_number() OVER (ORDER BY again, _uid ASC NULLS FIRST, _type ASC NULLS FIRST,
                                     _nid ASC NULLS FIRST, _views ASC NULLS FIRST) - 1 AS BIGINT) AS id
-  FROM {_BOTH} x) n
+  FROM (SELECT *, {_AGAIN} FROM {_BOTH} x) y) n
 """

@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 from viewrec.operators.split import hash_split
 from viewrec.operators.vectors import as_lists, blocked_top_k
 from viewrec.functions.counts import parse_view_count
-from viewrec.plans.interactions import RANKED_IDS_SQL as _RANKED_IDS
 from viewrec.plans.interactions import (
     extract_tables, prepare_interactions, prepare_interactions_per_row, rating_rows,
 )
@@ -251,9 +250,13 @@ class Trained:
 
 
 def train_on(prepared: DataFrame, settings: ModelSettings = ModelSettings(), seed: int = SEED) -> Trained:
-    """Ratings, hash split and fitted model for prepared interactions."""
+    """Ratings, hash split and fitted model for prepared interactions that are stored.
+
+    Both are computed from the stored rows whenever they are read, and agree
+    each time, so neither is written again.
+    """
     ratings = rating_rows(prepared)
-    split = materialize(train_test_split(ratings, SPLIT_WEIGHTS, seed), "ratings-split")
+    split = train_test_split(ratings, SPLIT_WEIGHTS, seed)
     model = fit_als(split.where(F.col("split") == "train"), settings)
     return Trained(prepared, ratings, split, model)
 
@@ -342,17 +345,3 @@ def per_row_prediction(rating: float, iterations: int = MAX_ITER, reg: float = R
     for _ in range(2 * iterations):
         x.append(rating * x[-1] / (x[-1] ** 2 + reg))
     return x[-2] * x[-1]
-
-
-# The split of the rating rows, computed from their row ids in SQL.
-TRAIN_TEST_SPLIT_SQL = f"""
-WITH x AS (SELECT _uid, _type, _nid, _views FROM extract_library
-           UNION ALL SELECT _uid, _type, _nid, _views FROM extract_community),
-{_RANKED_IDS},
-q AS (SELECT *, TRY_CAST(NULLIF(regexp_extract(_views, '^\\s*([+-]?[0-9]+)(\\.[0-9]+)?\\s*$', 1), '') AS BIGINT) AS v
-      FROM p)
-SELECT user_id, nid, v AS _views,
-       CASE WHEN CAST(('0x' || substr(md5('{SEED}:' || CAST(id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 < 0.8
-            THEN 'train' ELSE 'test' END AS split
-FROM q WHERE v IS NOT NULL AND _nid IS NOT NULL
-"""
