@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from viewrec.llm.neighbours import nearest_neighbours
 
@@ -16,8 +17,11 @@ def exact(rows, query_ids, count):
     return out
 
 
-def test_recall_and_scores(spark, sf_small):
-    vectors = spark.read.parquet(f"{sf_small}/embeddings.parquet")
+@pytest.mark.parametrize("length", ["1", "exp((vec_id * 37 % 101 - 50) / 60)"])
+def test_recall_and_scores(spark, sf_small, length):
+    """The second case stretches the vectors to lengths from 0.4 to 2.3."""
+    vectors = spark.read.parquet(f"{sf_small}/embeddings.parquet").selectExpr(
+        "vec_id", f"transform(embedding, x -> double(x) * {length}) as embedding")
     want = exact([(r[0], r[1]) for r in vectors.select("vec_id", "embedding").collect()], set(range(0, 10**6, 20)), 20)
     got = nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0")).collect()
     hits = 0

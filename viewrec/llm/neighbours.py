@@ -1,6 +1,8 @@
 """Approximate nearest neighbours by inner product, with a permutation index.
 
-A vector is represented by the order of its nearest pivots.  Each pivot's
+A vector is represented by the order of its nearest pivots.  For this it gets
+one more component, which makes all lengths equal, so that long vectors, whose
+inner products are large, count as near.  Each pivot's
 inverted file lists the vectors that rank it among their nearest, with the
 rank.  A query reads the files of its own nearest pivots, which adds up to the
 footrule distance between the two orders.  The closest share of the vectors is
@@ -42,13 +44,23 @@ def usable(vectors: DataFrame) -> DataFrame:
             .where(F.coalesce(finite, F.lit(False)) & F.exists("vector", lambda x: x != 0)))
 
 
+def _evened(vectors: np.ndarray, longest: float) -> np.ndarray:
+    """Vectors in units of the longest length, with a component that brings each to length one."""
+    scaled = vectors / longest
+    return np.column_stack([scaled, np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", scaled, scaled), 0))])
+
+
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
-    norms = np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
-    return np.argsort(-(vectors / norms) @ pivots.T, axis=1, kind="stable")[:, :depth]
+    return np.argsort(-vectors @ pivots.T, axis=1, kind="stable")[:, :depth]
+
+
+def _longest(vectors: DataFrame) -> float:
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
+    return vectors.agg(F.sqrt(F.max(squares))).first()[0] or 1.0
 
 
-def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
-    """Unit vectors of ``count`` distinct rows at most, chosen by a hash, so reruns agree."""
+def choose_pivots(vectors: DataFrame, count: int, longest: float) -> np.ndarray:
+    """Evened vectors of ``count`` distinct rows at most, chosen by a hash, so reruns agree."""
     rows = (vectors.orderBy(F.xxhash64(F.lit(9), "vector"), "vec_id").limit(4 * count)
             .select("vector").toArrow().to_pandas()["vector"])
     dims = rows.map(len).mode()
@@ -56,15 +68,15 @@ def choose_pivots(vectors: DataFrame, count: int) -> np.ndarray:
         return np.empty((0, 0))
     found = np.unique(np.stack([v for v in rows if len(v) == dims[0]]), axis=0)
     found = found[np.random.default_rng(9).permutation(len(found))[:count]]
-    return found / np.linalg.norm(found, axis=1, keepdims=True)
+    return _evened(found, longest)
 
 
 class PermutationIndex:
     """Inverted files of one part of the table."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, depth: int):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, depth: int, longest: float):
         self.ids, self.vectors, self.depth = ids, vectors, depth
-        order = _nearest_pivots(vectors, pivots, depth)
+        order = _nearest_pivots(_evened(vectors, longest), pivots, depth)
         flat = order.ravel()
         by_pivot = np.argsort(flat, kind="stable")
         ends = np.searchsorted(flat[by_pivot], np.arange(len(pivots) + 1))
@@ -108,7 +120,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     asked = materialize(usable(queries), "queries")
     blocks = -(-asked.count() // QUERY_BLOCK) or 1
     parts = base.coalesce(-(-base.count() // PART_ROWS) or 1)
-    chosen = choose_pivots(base, pivots)
+    longest = _longest(base)
+    chosen = choose_pivots(base, pivots, longest)
     context = base.sparkSession.sparkContext
     shared_pivots = context.broadcast(chosen)
 
@@ -118,12 +131,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
 
         def part(ids: np.ndarray, table: np.ndarray) -> pd.DataFrame:
             fitted = shared_pivots.value
-            if fitted.shape[1] != table.shape[1]:
-                fitted = np.eye(table.shape[1])
-            index, found = PermutationIndex(ids, table, fitted, min(depth, len(fitted))), []
+            if fitted.shape[1] != table.shape[1] + 1:
+                fitted = np.eye(table.shape[1] + 1)
+            index, found = PermutationIndex(ids, table, fitted, min(depth, len(fitted)), longest), []
             mine = [(i, v) for i, v in zip(*shared.value) if len(v) == table.shape[1]]
             if mine:
-                orders = _nearest_pivots(np.stack([v for _, v in mine]), fitted, index.depth)
+                # a query needs no length, as it ranks the same whatever its own
+                orders = _nearest_pivots(np.stack([v for _, v in mine]), fitted[:, :-1], index.depth)
                 for (own, query), order in zip(mine, orders):
                     near, scores = index.search(own, query, order, count, share)
                     found.append(answer_row(own, near, scores))
