@@ -91,7 +91,7 @@ class PermutationIndex:
             rows, ranks = self.files[pivot]
             common[rows] += self.depth - np.maximum(ranks, place)
         common[self.ids == own] = -1
-        most = min(len(common), max(int(share * len(common)), 4 * count))
+        most = min(len(common), max(int(share * len(common)), 10 * count))
         # rows as near as the last one stay in, so copies of one vector are judged by their id
         bar = np.partition(common, len(common) - most)[len(common) - most]
         near = np.flatnonzero(common >= max(bar, 0))
@@ -113,7 +113,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     Queries only find vectors of their own number of dimensions.  Repeated
     rows are answers each.
 
-    ``pivots`` and ``share`` set the recall.  All rows are indexed, and
+    ``pivots`` and ``share`` set the recall; ten times ``count`` rows are
+    ranked exactly at least.  All rows are indexed, and
     pivots are the only sample.
     """
     base = materialize(usable(vectors), "vectors")
