@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewrec.plans import (
     approx, audience, audit, evaluation, events, extracts, incremental, interactions, journeys, model, people, reports,
-    serving, shared_readers, traffic,
+    returning, serving, shared_readers, traffic, variety,
 )
 from viewrec.streaming import jobs as streaming_jobs
 
 _MODULES = (extracts, events, reports, journeys, approx, audit, people, interactions, model, serving, evaluation,
-            incremental, audience, traffic, shared_readers, streaming_jobs)
+            incremental, audience, traffic, shared_readers, variety, returning, streaming_jobs)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -125,18 +125,20 @@ def visitor_prefix_ok(col: Column | str = "distinct_id") -> Column:
     return cond
 
 
-def counted_view_filter(date_from, date_to, rules: Sequence[ContentRule] = CONTENT_RULES) -> Column:
-    """The filter that selects counted page views.
+def counted_view_filter(date_from=None, date_to=None, rules: Sequence[ContentRule] = CONTENT_RULES) -> Column:
+    """The filter that selects counted page views; a missing bound leaves that side of the dates open.
 
     Every term is on a stored column, so the whole predicate reaches the
     Parquet scan (``event``, ``page`` and ``date`` as pushed filters, the
     visitor prefix as ``StringStartsWith``) and a date-partitioned log is
     pruned to the days in range.
     """
-    return ((F.col("event") == F.lit(PAGE_VIEW_EVENT))
-            & visitor_prefix_ok("distinct_id")
-            & F.col("date").between(as_date(date_from), as_date(date_to))
-            & rule_match(rules))
+    counted = (F.col("event") == F.lit(PAGE_VIEW_EVENT)) & visitor_prefix_ok("distinct_id")
+    if date_from is not None:
+        counted = counted & (F.col("date") >= as_date(date_from))
+    if date_to is not None:
+        counted = counted & (F.col("date") <= as_date(date_to))
+    return counted & rule_match(rules)
 
 
 def counted_views(events: DataFrame, date_from, date_to,
