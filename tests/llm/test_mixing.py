@@ -1,9 +1,13 @@
+import itertools
+import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from viewrec.llm.mixing import capped_targets, mix_sources, route
+from viewrec.llm import mixing
+from viewrec.llm.mixing import capped_targets, mix_sources, route, route_apart
 from tests.llm.conftest import prose
 
 
@@ -19,6 +23,51 @@ def test_flow_repeats_only_what_it_must():
     assert route([10], [[0]], [50], 2) == [20]
 
 
+def cheapest(capacity, members, quotas, passes):
+    """Most words that can be routed and their least cost, by trying every way to share every pattern."""
+    ways = [[w for w in itertools.product(range(c * passes + 1), repeat=len(own)) if sum(w) <= c * passes]
+            for c, own in zip(capacity, members)]
+    best = (0, 0)
+    for choice in itertools.product(*ways):
+        filled = [0] * len(quotas)
+        for own, way in zip(members, choice):
+            for s, words in zip(own, way):
+                filled[s] += words
+        if all(f <= q for f, q in zip(filled, quotas)):
+            best = min(best, (-sum(filled), sum(cost(sum(w), c, passes) for w, c in zip(choice, capacity))))
+    return best
+
+
+def cost(words, capacity, passes):
+    return sum(min(max(words - n * capacity, 0), capacity) * (n + 1) for n in range(passes))
+
+
+def test_flow_is_the_cheapest():
+    rng = random.Random(4)
+    for _ in range(60):
+        sources = rng.randint(1, 3)
+        members = [rng.sample(range(sources), rng.randint(0, min(2, sources))) for _ in range(rng.randint(1, 3))]
+        capacity, quotas = [rng.randint(0, 3) for _ in members], [rng.randint(0, 7) for _ in range(sources)]
+        for solve in (route, route_apart):
+            given = solve(capacity, members, quotas, 2)
+            assert (-sum(given), sum(cost(g, c, 2) for g, c in zip(given, capacity))) == cheapest(
+                capacity, members, quotas, 2)
+
+
+def test_many_sources_take_time_in_proportion():
+    n, start = 100_000, time.perf_counter()
+    assert route_apart([10] * n, [[i] for i in range(n)], [15] * n, 2) == [15] * n
+    assert time.perf_counter() - start < 30
+
+
+def test_more_patterns_than_are_broadcast(spark, monkeypatch):
+    rows = [(i, prose(i, 5 + i % 30), str(i % 7)) for i in range(500)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    few = sorted(mix_sources(documents, F.array("source")).documents.select("doc_id", "copies").collect())
+    monkeypatch.setattr(mixing, "BROADCAST_PATTERNS", 3)
+    assert sorted(mix_sources(documents, F.array("source")).documents.select("doc_id", "copies").collect()) == few
+
+
 def test_sources_come_near_their_targets(spark):
     rows = [(i, prose(i, 5 + i % 30), ("a", "b", None)[i % 3]) for i in range(3000)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")

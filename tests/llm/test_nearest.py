@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from viewrec.llm import neighbours
 from viewrec.llm.neighbours import nearest_neighbours
 
 
@@ -34,6 +35,14 @@ def test_recall_and_scores(spark, sf_small, length):
     assert {r["rank"] for r in got} == set(range(1, 21))
 
 
+def test_blocks_of_queries_change_nothing(spark, sf_small, monkeypatch):
+    vectors = spark.read.parquet(f"{sf_small}/embeddings.parquet")
+    queries = vectors.where("vec_id % 50 = 0")
+    whole = sorted(nearest_neighbours(vectors, queries, count=5).collect())
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", 4)
+    assert sorted(nearest_neighbours(vectors, queries, count=5).collect()) == whole and whole
+
+
 def test_odd_vectors(spark):
     rows = [(0, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [0.0, 1.0]), (4, None), (5, [0.0, 0.0]),
             (6, [float("nan"), 1.0]), (7, [None, 1.0]), (8, [float("inf"), 1.0]), (None, [1.0, 1.0]), (9, []),

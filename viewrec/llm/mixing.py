@@ -9,7 +9,7 @@ which documents are taken once more.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict, deque
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +19,8 @@ from viewrec.workspace import materialize
 
 #: Hash ranges per pattern whose sizes are summed before one of them is looked at row by row.
 RANGES = 1 << 12
+#: Patterns up to which their rules are sent to every task; more of them are joined by a shuffle.
+BROADCAST_PATTERNS = 100_000
 
 
 @dataclass
@@ -102,6 +104,38 @@ def route(capacity: list[int], members: list[list[int]], quotas: list[int], pass
     return given
 
 
+def route_apart(capacity: list[int], members: list[list[int]], quotas: list[int], passes: int) -> list[int]:
+    """:func:`route` for each group of patterns that shared sources link.
+
+    A flow never leaves its group, so the result is the same, and many sources
+    that overlap little are many small networks.
+    """
+    leader = list(range(len(quotas)))
+
+    def lead(s: int) -> int:
+        while leader[s] != s:
+            leader[s] = leader[leader[s]]
+            s = leader[s]
+        return s
+
+    for own in members:
+        for s in own[1:]:
+            leader[lead(s)] = lead(own[0])
+    linked = defaultdict(list)
+    for i, own in enumerate(members):
+        if own:
+            linked[lead(own[0])].append(i)
+    given = [0] * len(capacity)
+    for group in linked.values():
+        sources = sorted({s for i in group for s in members[i]})
+        place = {s: at for at, s in enumerate(sources)}
+        flows = route([capacity[i] for i in group], [[place[s] for s in members[i]] for i in group],
+                      [quotas[s] for s in sources], passes)
+        for i, flow in zip(group, flows):
+            given[i] = flow
+    return given
+
+
 def mix_sources(documents: DataFrame, members: Column, weights: tuple[float, ...] = (3, 1, 2),
                 share: float = 1.5, passes: int = 2, seed: int = 1) -> Mix:
     """How often to take each document so that the sources reach their targets.
@@ -118,7 +152,8 @@ def mix_sources(documents: DataFrame, members: Column, weights: tuple[float, ...
     share their fate.  A document in no source is not taken.
 
     The driver sees one row per membership pattern and source, never
-    documents.  The texts are not shuffled.
+    documents.  Up to ``BROADCAST_PATTERNS`` patterns, the texts are not
+    shuffled.
     """
     spark = documents.sparkSession
     text = F.coalesce("text", F.lit(""))
@@ -142,11 +177,12 @@ def mix_sources(documents: DataFrame, members: Column, weights: tuple[float, ...
             sizes[i] += r["words"]
     total = share * sum(r["words"] for r, own in zip(patterns, inside) if own)
     targets = capped_targets(sizes, [weights[i % len(weights)] for i in range(len(names))], total, passes)
-    given = route([r["words"] for r in patterns], inside, [round(t) for t in targets], passes)
+    given = route_apart([r["words"] for r in patterns], inside, [round(t) for t in targets], passes)
 
     plan = spark.createDataFrame(
         [(r["_mix_pattern"], *(divmod(g, r["words"]) if r["words"] else (passes if own else 0, 0)))
          for r, g, own in zip(patterns, given, inside)], "_mix_pattern string, every long, part long")
+    everywhere = F.broadcast if len(patterns) <= BROADCAST_PATTERNS else lambda rules: rules
     # find the hash up to which documents are taken once more: first the range, then the row
     sums = narrow.groupBy("_mix_pattern", "range").agg(F.sum("_mix_words").alias("n"))
     running = Window.partitionBy("_mix_pattern").orderBy("range")
@@ -154,7 +190,7 @@ def mix_sources(documents: DataFrame, members: Column, weights: tuple[float, ...
     edge = (upto.join(plan, "_mix_pattern").where("upto > part and upto - n <= part")
             .select("_mix_pattern", "range", "part", (F.col("upto") - F.col("n")).alias("before")))
     row = Window.partitionBy("_mix_pattern").orderBy("_mix_order")
-    cuts = (narrow.join(F.broadcast(edge), ["_mix_pattern", "range"])
+    cuts = (narrow.join(everywhere(edge), ["_mix_pattern", "range"])
             .withColumn("middle", F.col("before") + F.sum("_mix_words").over(row) - F.col("_mix_words") / 2)
             .groupBy("_mix_pattern")
             .agg(F.coalesce(F.max(F.when(F.col("middle") <= F.col("part"), F.col("_mix_order"))),
@@ -162,8 +198,7 @@ def mix_sources(documents: DataFrame, members: Column, weights: tuple[float, ...
     rule = plan.join(cuts, "_mix_pattern", "left").withColumnRenamed("every", "_mix_every").drop("part")
     once_more = F.coalesce((F.col("_mix_order") <= F.col("_mix_cut")).cast("long"), F.lit(0))
     keep = [c for c in documents.columns if c.lower() not in ("words", "copies")]
-    # one row per pattern, as the driver has held already, so neither texts nor a hot source move
-    chosen = keyed.join(F.broadcast(rule), "_mix_pattern").select(
+    chosen = keyed.join(everywhere(rule), "_mix_pattern").select(
         *keep, F.col("_mix_words").alias("words"),
         F.least(F.lit(passes), F.col("_mix_every") + once_more).cast("int").alias("copies"))
     return Mix(chosen, spark.createDataFrame(

@@ -15,15 +15,15 @@ merged.
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrec.llm.best import SCHEMA, answer_frame, answer_row, merge_best
+from viewrec.llm.best import SCHEMA, answer_frame, answer_in_blocks, answer_row
 from viewrec.workspace import materialize
 
 #: Queries sent to the tasks at once.
@@ -123,13 +123,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
     parts = base.coalesce(-(-base.count() // PART_ROWS) or 1)
     longest = _longest(base)
     chosen = choose_pivots(base, pivots, longest)
-    context = base.sparkSession.sparkContext
-    shared_pivots = context.broadcast(chosen)
+    shared_pivots = base.sparkSession.sparkContext.broadcast(chosen)
 
-    def answer(block: int) -> DataFrame:
+    def read_block(block: int) -> tuple[np.ndarray, list]:
         rows = asked.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block).toArrow().to_pandas()
-        shared = context.broadcast((rows["vec_id"].to_numpy(), list(rows["vector"])))
+        return rows["vec_id"].to_numpy(), list(rows["vector"])
 
+    def answer(shared: Broadcast) -> DataFrame:
         def part(ids: np.ndarray, table: np.ndarray) -> pd.DataFrame:
             fitted = shared_pivots.value
             if fitted.shape[1] != table.shape[1] + 1:
@@ -157,4 +157,4 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 20,
 
         return parts.mapInPandas(run, SCHEMA)
 
-    return merge_best(reduce(DataFrame.union, [answer(b) for b in range(blocks)]), count, "vec_id")
+    return answer_in_blocks(base.sparkSession, blocks, read_block, answer, count, "vec_id")

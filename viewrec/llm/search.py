@@ -16,16 +16,16 @@ is then scored exactly.
 
 from __future__ import annotations
 
-from functools import reduce
 from types import SimpleNamespace
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrec.llm.best import SCHEMA, answer_frame, answer_row, merge_best
+from viewrec.llm.best import SCHEMA, answer_frame, answer_in_blocks, answer_row
 from viewrec.llm.text import WordHasher, utf8
 from viewrec.workspace import materialize
 
@@ -200,11 +200,11 @@ def search(documents: DataFrame, queries: DataFrame, count: int = 10) -> DataFra
     total = queries.select("query_id").distinct().count()
     blocks = -(-total // QUERY_BLOCK) or 1
     weighted = materialize(weighted.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks))), "queries")
-    context = index.sparkSession.sparkContext
 
-    def answer(block: int) -> DataFrame:
-        part = context.broadcast(queries_by_term(weighted.where(F.col("block") == block).drop("block").toArrow().to_pandas()))
+    def read_block(block: int) -> SimpleNamespace:
+        return queries_by_term(weighted.where(F.col("block") == block).drop("block").toArrow().to_pandas())
 
+    def answer(part: Broadcast) -> DataFrame:
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for shard in batch.to_dict("records"):
@@ -212,4 +212,4 @@ def search(documents: DataFrame, queries: DataFrame, count: int = 10) -> DataFra
 
         return index.mapInPandas(run, SCHEMA)
 
-    return merge_best(reduce(DataFrame.union, [answer(b) for b in range(blocks)]), count, "doc_id")
+    return answer_in_blocks(index.sparkSession, blocks, read_block, answer, count, "doc_id")
