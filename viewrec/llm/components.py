@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewrec.llm.frequent import frequent_keys, join_summary
 from viewrec.workspace import materialize
 
 
-def _to_smallest(edges: DataFrame) -> DataFrame:
+def _to_smallest(edges: DataFrame, frequent: DataFrame | None) -> DataFrame:
     """Each link's ``a`` with ``low``, the smallest neighbour of ``a`` or ``a`` itself."""
-    low = edges.groupBy("a").agg(F.min("b").alias("low"))
-    return edges.join(low, "a").withColumn("low", F.least("a", "low"))
+    return join_summary(edges, "a", lambda part: part.groupBy("a").agg(F.min("b").alias("low")), frequent).withColumn(
+        "low", F.least("a", "low"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -19,8 +20,8 @@ def components(links: DataFrame) -> DataFrame:
 
     Rounds alternate between hanging every node's larger neighbours, then its
     smaller ones, on the smallest it knows.  The number of rounds grows with the
-    logarithm of the longest chain.  A node with very many links is one
-    aggregate and one skewed join key.  Each round is written to the shared
+    logarithm of the longest chain.  The links of a node with very many are
+    spread over tasks.  Each round is written to the shared
     folder, so a lost executor repeats one round only.  Nodes without a link
     do not appear.
     """
@@ -34,8 +35,10 @@ def components(links: DataFrame) -> DataFrame:
                 edges.select("b", "b").distinct())
         seen = state
         both = edges.union(edges.select("b", "a"))
-        large = _to_smallest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        small = _to_smallest(large)
+        # hanging larger neighbours gives no node more links than it has here
+        frequent = frequent_keys(both, "a")
+        large = _to_smallest(both, frequent).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        small = _to_smallest(large, frequent)
         edges = materialize(
             small.select("a", F.col("low").alias("b")).union(small.select("b", "low"))
             .where("a <> b").distinct(), "links")

@@ -16,7 +16,8 @@ a repeat, and every word it covers goes.  The search anchors on fixed blocks:
 
 Every comparison is an aggregate over hashes (smallest and largest document
 per hash), so a passage that a third of all documents share costs one row
-per occurrence and never a pair of documents.
+per occurrence and never a pair of documents.  Its rows are not gathered in
+one task either.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewrec.llm.frequent import frequent_keys, join_summary
 from viewrec.llm.text import WordHasher, utf8
 from viewrec.workspace import materialize
 
@@ -123,9 +125,14 @@ def _cut(window: int):
 
 def _shared(rows: DataFrame, condition: str = "true") -> DataFrame:
     """Rows whose hash ``h`` occurs in two documents and in a row that meets ``condition``."""
-    groups = (rows.groupBy("h").agg(F.min("k").alias("lo"), F.max("k").alias("hi"), F.max(F.expr(condition)).alias("ok"))
-              .where("lo < hi and ok").select("h"))
-    return rows.join(groups, "h")
+    def shared(part: DataFrame) -> DataFrame:
+        return (part.groupBy("h").agg(F.min("k").alias("lo"), F.max("k").alias("hi"), F.max(F.expr(condition)).alias("ok"))
+                .where("lo < hi and ok").select("h"))
+    return join_summary(rows, "h", shared, frequent_keys(rows, "h"))
+
+
+def _first_holders(passages: DataFrame) -> DataFrame:
+    return passages.groupBy("h").agg(F.min("k").alias("lo"), F.max("k").alias("hi")).where("lo < hi")
 
 
 def find_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
@@ -150,17 +157,19 @@ def find_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     # a copy of a whole earlier document needs no search
     firsts = profile.groupBy("digest").agg(F.min("k").alias("first"))
     told = profile.join(firsts, "digest")
-    sieved = (_shared(told.where(F.col("k") == F.col("first")).select(*_KEY, F.explode("anchors").alias("h")))
+    anchors = materialize(
+        told.where(F.col("k") == F.col("first")).select(*_KEY, F.explode("anchors").alias("h")), "anchors")
+    sieved = (_shared(anchors)
               .groupBy(*_KEY).agg(F.collect_set("h").alias("anchors")))
     texts = materialize(source.select(*_KEY, "text").join(sieved, _KEY).dropDuplicates(_KEY), "sieved")
 
-    probes = texts.mapInPandas(_probes(window, block), "h long, k long, part long, at int, block boolean")
+    probes = materialize(
+        texts.mapInPandas(_probes(window, block), "h long, k long, part long, at int, block boolean"), "probes")
     hits = _shared(probes, "block").groupBy(*_KEY).agg(F.collect_list("at").alias("hits"))
     passages = (texts.select(*_KEY, "text").join(hits, _KEY)
                 .mapInPandas(_passages(window, block), "h long, k long, part long, at int"))
     passages = materialize(passages, "passages")
-    first = passages.groupBy("h").agg(F.min("k").alias("lo"), F.max("k").alias("hi")).where("lo < hi")
-    later = (passages.join(first, "h").where(F.col("k") > F.col("lo"))
+    later = (join_summary(passages, "h", _first_holders, frequent_keys(passages, "h")).where(F.col("k") > F.col("lo"))
              .groupBy(*_KEY).agg(F.collect_list("at").alias("starts")))
     cut = texts.select(*_KEY, "text").join(later, _KEY).mapInPandas(
         _cut(window), f"k long, part long, cut_removed long, cut_digest string, cut_spans {SPANS}")

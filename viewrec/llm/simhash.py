@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrec.llm.components import components
+from viewrec.llm.frequent import frequent_keys, join_summary
 from viewrec.llm.text import utf8
 from viewrec.workspace import materialize
 
@@ -181,10 +182,11 @@ def _grouped(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
     marked = materialize(documents.withColumn("mark", mark("text")).drop("text"), "marks")
     marks = marked.groupBy("mark").agg(F.min("doc_id").alias("first"))
     groups = components(near_fingerprints(marks.select("mark"), distance))
-    rooted = marks.join(groups, marks["mark"] == groups["node"], "left").select(
-        "mark", "first", F.coalesce("root", "mark").alias("root"))
-    firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    return marked.join(rooted.select("mark", "root").join(firsts, "root"), "mark")
+    rooted = materialize(marks.join(groups, marks["mark"] == groups["node"], "left").select(
+        "mark", "first", F.coalesce("root", "mark").alias("root")), "roots")
+    named = join_summary(rooted, "root", lambda part: part.groupBy("root").agg(F.min("first").alias("component_id")),
+                         frequent_keys(rooted, "root"))
+    return marked.join(named.drop("first"), "mark")
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
