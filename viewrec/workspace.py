@@ -48,8 +48,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     (an eager checkpoint of an uncached plan computes it twice), the copy is
     columnar, and later reads prune columns.  Retried or later stages read
     the same stored rows, so values derived from partition layout stay fixed.
+    The copy is removed when the application's process ends, not earlier,
+    because results are read from it lazily.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
