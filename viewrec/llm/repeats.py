@@ -155,8 +155,8 @@ def find_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
         "doc_id", *_KEY, "read.*"), "profile")
 
     # a copy of a whole earlier document needs no search
-    firsts = profile.groupBy("digest").agg(F.min("k").alias("first"))
-    told = profile.join(firsts, "digest")
+    told = join_summary(profile, "digest", lambda part: part.groupBy("digest").agg(F.min("k").alias("first")),
+                        frequent_keys(profile.select(*_KEY, "doc_id", "digest"), "digest"))
     anchors = materialize(
         told.where(F.col("k") == F.col("first")).select(*_KEY, F.explode("anchors").alias("h")), "anchors")
     sieved = (_shared(anchors)
