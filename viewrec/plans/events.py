@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,22 +63,17 @@ def quarantine_reason(events: DataFrame) -> DataFrame:
 def quarantine_bad_events(events: DataFrame, out_dir: str) -> tuple[str, str]:
     """Split the log into a clean table and a quarantine table with reasons.
 
-    One pass writes both, partitioned by outcome: ``<out_dir>/outcome=clean``
-    holds the valid rows and ``<out_dir>/outcome=quarantine`` the invalid
-    ones with their reason.  Both tables exist afterwards, even when no row
-    belongs to them.  Returns the two folder paths.
+    ``<out_dir>/outcome=clean`` holds the valid rows and
+    ``<out_dir>/outcome=quarantine`` the invalid ones with their reason.  Each
+    is written in a pass of its own, because a write partitioned by outcome
+    sorts all rows of a task in memory.  Both tables exist afterwards, even
+    when no row belongs to them.  Returns the two folder paths.
     """
-    checked = quarantine_reason(events).withColumn(
-        "outcome", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    checked.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
-    tables = f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantine"
-    spark = events.sparkSession
-    for table in tables:
-        try:
-            spark.read.parquet(table)
-        except AnalysisException:  # no row had this outcome, so there is no folder
-            spark.createDataFrame([], checked.drop("outcome").schema).write.parquet(table)
-    return tables
+    checked = quarantine_reason(events)
+    clean, bad = f"{out_dir}/outcome=clean", f"{out_dir}/outcome=quarantine"
+    checked.where(F.col("reason").isNull()).write.mode("overwrite").parquet(clean)
+    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad)
+    return clean, bad
 
 
 def visitor_sample(events: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
