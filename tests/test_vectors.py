@@ -1,6 +1,7 @@
 import numpy as np
 
-from viewrec.operators.vectors import best_candidates, top_k_lists
+from viewrec.operators import vectors
+from viewrec.operators.vectors import _tiered_order, best_candidates, top_k_lists
 
 
 def _uneven(seed: int, rows: int) -> np.ndarray:
@@ -24,9 +25,40 @@ def test_many_groups_match_brute_force():
     assert sorted(seen) == list(range(300))
 
 
+def test_long_candidates_come_first():
+    rows = _uneven(5, 3001)
+    lengths = np.linalg.norm(rows, axis=1)
+    order = _tiered_order(rows, lengths, 64)
+    assert sorted(order.tolist()) == list(range(3001))
+    for end in (64, 128, 256, 512, 1024, 2048):
+        assert lengths[order[:end]].min() >= lengths[order[end:]].max()
+
+
+def test_short_candidates_are_passed_over(monkeypatch):
+    candidates = _uneven(7, 50_000)
+    candidates[1000:] *= 1e-6
+    looked_at, places = [], vectors._places
+    monkeypatch.setattr(vectors, "_places", lambda order: looked_at.append(len(order)) or places(order))
+    list(best_candidates(_uneven(8, 10), candidates, 5, (np.zeros(0, int), np.zeros(0, int))))
+    # after the orders of both sides, the groups that were looked at, of 391
+    assert sum(looked_at[2:]) < 100
+
+
+def test_scores_that_single_precision_cannot_tell_apart():
+    random = np.random.default_rng(6)
+    candidates = (1 + random.integers(0, 9, (5000, 6)) * 2.0**-23).astype(np.float32)
+    # the last ones are too large or too small for single precision, or score nothing
+    queries = np.vstack((random.normal(size=(20, 6)), np.full((1, 6), 3e38), np.full((1, 6), 1e-40), np.zeros((1, 6))))
+    queries = queries.astype(np.float32)
+    scores = np.sort(queries.astype(float) @ candidates.astype(float).T)[:, -20:]
+    nothing = np.zeros(0, int), np.zeros(0, int)
+    for rows, _, got in best_candidates(queries, candidates, 20, nothing):
+        np.testing.assert_allclose(np.sort(got), scores[rows], rtol=1e-13, atol=1e-15)
+
+
 def test_each_query_has_one_row_with_its_whole_list(spark):
-    def table(vectors):
-        return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id int, features array<float>")
+    def table(rows):
+        return spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "id int, features array<float>")
 
     queries, candidates = _uneven(3, 30), _uneven(4, 500)
     want = np.argsort(-(queries.astype(float) @ candidates.astype(float).T), axis=1)[:, :7]
