@@ -94,3 +94,14 @@ def test_pairs_below_the_threshold_stay_in_their_task():
     sliced = cooccurrence._count_block(9)((0, 0, 2, 0), cells)
     assert 0 < len(whole) < len(sliced) and whole["together"].min() >= 9
     assert sliced[sliced["together"] >= 9].reset_index(drop=True).equals(whole)
+
+
+def test_longest_histories_are_not_expanded(spark):
+    """The longest histories count for their pairs without being sent to any pair of blocks."""
+    # made up: two visitors with all of 3,000 items, and others with three neighbouring items each
+    cells = spark.range(3000).selectExpr("explode(array('d:1', 'd:2', 'u:' || id div 3)) as visitor", "'1' as code", "id as item")
+    items = cooccurrence._pack_items(cells, 3, 100, 1000, ["d:1", "d:2"])
+    sent = cooccurrence._meetings(cells, items, ["d:1", "d:2"]).selectExpr("max(size(ones))").first()[0]
+    got = {(r.item_a, r.item_b): r.together for r in cooccurrence.co_viewed_pairs(cells, 3, 100, 2000).collect()}
+    assert sent == 3
+    assert got == {(i, j): 3 for i in range(3000) for j in range(i + 1, i - i % 3 + 3)}
