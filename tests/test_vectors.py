@@ -44,6 +44,15 @@ def test_short_candidates_are_passed_over(monkeypatch):
     assert sum(looked_at[2:]) < 100
 
 
+def test_short_candidates_are_not_grouped(monkeypatch):
+    candidates = _uneven(7, 50_000)
+    candidates[1000:] *= 1e-6
+    grouped, similar_order = [], vectors._similar_order
+    monkeypatch.setattr(vectors, "_similar_order", lambda rows, size: grouped.append(len(rows)) or similar_order(rows, size))
+    list(best_candidates(_uneven(8, 10), candidates, 5, (np.zeros(0, int), np.zeros(0, int))))
+    assert sum(grouped) < 5000
+
+
 def test_scores_that_single_precision_cannot_tell_apart():
     random = np.random.default_rng(6)
     candidates = (1 + random.integers(0, 9, (5000, 6)) * 2.0**-23).astype(np.float32)
