@@ -187,6 +187,22 @@ def test_precision_at_k_matches_brute_force(trained):
         assert abs(row.precision - np.mean(precision)) < 1e-9 and abs(row.recall - np.mean(recall)) < 1e-9
 
 
+def test_precision_at_k_finds_the_lists_once(spark):
+    found = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            found.add(len(batch))
+            yield batch
+
+    lists = spark.createDataFrame([(1, [(5, 2.0), (6, 1.0)]), (2, [(5, 1.0)]), (3, []), (4, [(7, 1.0)])],
+                                  "user_id int, recommendations array<struct<nid: int, rating: float>>")
+    test = spark.createDataFrame([(1, 6), (1, 6), (1, 8), (2, 9), (3, 5), (9, 5)], "user_id long, nid long")
+    row = md.precision_at_k(lists.mapInPandas(count, lists.schema), test, 2).first()
+    assert (row.users, round(row.precision, 9), round(row.recall, 9)) == (3, round(0.5 / 3, 9), round(0.5 / 3, 9))
+    assert found.value == 4
+
+
 def test_split_share_on_a_large_table(spark):
     import os
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
