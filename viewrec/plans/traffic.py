Unusual item traffic: count views and visitors after one shuffle of the events

Symptom: unusual_item_traffic shuffled 181 MB for 0.10 GB of events.
Evidence: Events were dealt by all columns to drop copies (76 MB) and then nearly as many rows again by visitor to count them (59 MB), although copies always share item, day and visitor.
Fix: Deal views once by item, day and visitor and put them in the order of their event ids; copies and new visitors are found in that one pass.
Effect: at 1 GB of input CPU 529 -> 579 s, shuffle 1.91 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 2450 -> 2290 s, shuffle 11.63 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 67 -> 71 s, peak JVM execution memory of a task 470 -> 369 MB; with hot keys, at 1 GB of input CPU 913 -> 469 s, shuffle 1.78 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 62 -> 16 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewrec.functions.content import CONTENT_RULES, counted_views, counted_views_sql
@@ -29,17 +29,21 @@ def unusual_item_traffic(events: DataFrame, date_from: str = MONTH_FROM, date_to
     Copies of an event count once.  Days without another one on their weekday
     are left out.
 
-    Views are summed per visitor first, so a popular item spreads over many
-    tasks.  An item's days then form one short array, and only unusual days
-    become rows.
+    Views are dealt by item, day and visitor, so a popular item spreads over
+    many tasks.  There they stand in the order of their event ids, so a copy
+    follows its original and a visitor's first view counts the visitor.  An
+    item's days then form one short array, and only unusual days become rows.
     """
     first, last = dt.date.fromisoformat(date_from), dt.date.fromisoformat(date_to)
     days = F.sequence(F.lit(0), F.lit((last - first).days))
     item = ["code", "item"]
+    by_event = Window.partitionBy(*item, "date", "distinct_id").orderBy("event_id")
     seen = (counted_views(events, date_from, date_to, CONTENT_RULES).where("item is not null")
-            .select(*item, "date", "distinct_id", "event_id").distinct()
-            .groupBy(*item, "date", "distinct_id").agg(F.count("*").alias("n"))
-            .groupBy(*item, "date").agg(F.sum("n").alias("views"), F.count("*").alias("visitors")))
+            .select(*item, "date", "event_id", F.lag("event_id").over(by_event).alias("before"),
+                    (F.row_number().over(by_event) == 1).alias("new_visitor"))
+            .groupBy(*item, "date").agg(
+                F.count_if(F.col("new_visitor") | ~F.col("before").eqNullSafe(F.col("event_id"))).alias("views"),
+                F.count_if("new_visitor").alias("visitors")))
     by_day = seen.groupBy(*item).agg(F.map_from_entries(F.collect_list(
         F.struct(F.date_diff("date", F.lit(first)), F.struct("views", "visitors")))).alias("seen"))
     daily = by_day.select(*item, F.transform(days, lambda day: F.struct(
